@@ -24,3 +24,20 @@ def to_number(raw: Column) -> Column:
     """The nearest double to ``raw`` when it is a number, else null."""
     stripped = F.regexp_replace(raw, r"^[ \t]+|[ \t]+$", "")
     return F.when(raw.rlike(NUMBER_PATTERN), stripped.try_cast("double"))
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def to_number_sql(expr: str) -> str:
+    """``to_number`` as SQL text, for building very wide projections in one call."""
+    return (
+        f"CASE WHEN {expr} RLIKE r'{NUMBER_PATTERN}' "
+        rf"THEN try_cast(regexp_replace({expr}, r'^[ \t]+|[ \t]+$', '') AS DOUBLE) END"
+    )
+
+
+def quote(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return _q(name)

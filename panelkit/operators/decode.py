@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from panelkit import KEYS
 from panelkit.functions.payload import parse_payload
 
-_KEY_ARRAY = F.array(*[F.lit(k) for k in KEYS])
+def _key_array() -> Column:
+    return F.array(*[F.lit(k) for k in KEYS])
 
 
 def _entries(header: Column) -> Column:
@@ -62,7 +63,6 @@ def decoded_replies(bodies: DataFrame) -> DataFrame:
         .withColumn("header", F.col("_doc")[0])
         .withColumn("data", F.slice("_doc", 2, F.greatest(F.size("_doc") - 1, F.lit(0))))
         .withColumn("entries", _entries(F.col("header")))
-        .withColumn("measure_entries", F.filter("entries", lambda e: ~F.array_contains(_KEY_ARRAY, e["variable"])))
     )
     for k in KEYS:
         out = out.withColumn(f"_pos_{k}", _key_pos(F.col("header"), k))
@@ -77,6 +77,9 @@ def data_rows(replies: DataFrame) -> DataFrame:
     aligned with the header) for later explosion.
     """
     rows = replies.select("*", F.posexplode("data").alias("_i", "cells")).drop("data")
+    rows = rows.withColumn(
+        "measure_entries", F.filter("entries", lambda e: ~F.array_contains(_key_array(), e["variable"]))
+    )
     rows = rows.withColumn("row_no", (F.col("_i") + 1).cast("int")).drop("_i")
     for k in KEYS:
         rows = rows.withColumn(k, F.get(F.col("cells"), F.col(f"_pos_{k}")))
@@ -86,7 +89,7 @@ def data_rows(replies: DataFrame) -> DataFrame:
             F.size(F.filter("measure_entries", lambda e: F.get(F.col("cells"), e["pos"]).isNotNull())),
         )
         .withColumn("n_measures", F.size("measure_entries"))
-        .drop(*[f"_pos_{k}" for k in KEYS])
+        .drop("measure_entries", *[f"_pos_{k}" for k in KEYS])
     )
 
 

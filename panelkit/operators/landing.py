@@ -10,8 +10,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.payload import failure_reason, outcome, parse_payload
+from panelkit.operators.decode import cells, data_rows, decoded_replies
 from panelkit.sources.tables import REQUEST_KEY
 
+# DuckDB SQL for one row per distinct landed reply with its outcome: the same rules as
+# ``reply_status``, stated independently with DuckDB's JSON functions.
+REPLY_OUTCOMES_SQL = """
+WITH r AS (
+  SELECT DISTINCT response_id, dataset, group_code, year, geo_in, geo_for, requested_at, landed_at, http_status, body
+  FROM api_responses),
+p AS (
+  SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN body::JSON END AS doc FROM r),
+c AS (
+  SELECT *,
+    CASE
+      WHEN http_status = 200 THEN CASE
+        WHEN doc IS NULL OR json_type(doc) <> 'ARRAY' THEN 'malformed'
+        WHEN json_array_length(doc) <= 1 THEN 'empty'
+        WHEN NOT list_bool_and(list_transform(json_extract(doc, '$[*]'), lambda e: json_type(e) = 'ARRAY')) THEN 'malformed'
+        WHEN NOT list_bool_and(list_transform(json_extract(doc, '$[0][*]'), lambda h: json_type(h) = 'VARCHAR'))
+             AND json_array_length(doc, '$[0]') > 0 THEN 'malformed'
+        ELSE 'ok' END
+      WHEN http_status = 404 THEN 'missing'
+      ELSE 'failed' END AS outcome,
+    CASE WHEN doc IS NOT NULL AND json_type(doc) = 'ARRAY' THEN json_array_length(doc) END AS n_elements,
+    CASE WHEN doc IS NOT NULL AND json_type(doc) = 'ARRAY' AND json_array_length(doc) > 0
+         AND json_type(doc, '$[0]') = 'ARRAY' THEN json_array_length(doc, '$[0]') END AS n_head
+  FROM p)
+SELECT * FROM c
+"""
+
+# DuckDB SQL: replies and requests per (dataset, group, year, outcome).
+OUTCOME_COUNTS_SQL = f"""
+WITH c AS ({REPLY_OUTCOMES_SQL})
+SELECT dataset, group_code, year, outcome, count(DISTINCT response_id) AS n_responses,
+       count(DISTINCT (geo_in, geo_for)) AS n_requests
+FROM c GROUP BY ALL
+"""
+
+# DuckDB SQL: per request, the usable reply with the latest requested_at (ties: larger id).
+LATEST_RESPONSES_SQL = f"""
+WITH c AS ({REPLY_OUTCOMES_SQL}),
+ok AS (SELECT *, row_number() OVER (PARTITION BY dataset, group_code, year, geo_in, geo_for
+                                     ORDER BY requested_at DESC, response_id DESC) AS rn
+       FROM c WHERE outcome = 'ok')
+SELECT dataset, group_code, year, geo_in, geo_for, response_id, requested_at, landed_at,
+       CAST(n_elements - 1 AS INTEGER) AS n_rows, CAST(n_head AS INTEGER) AS n_header
+FROM ok WHERE rn = 1
+"""
+
+# DuckDB SQL: replies that landed more than 24 hours after they were requested.
+LATE_LANDINGS_SQL = """
+SELECT DISTINCT response_id, group_code, year, requested_at, landed_at,
+       (epoch_us(landed_at) - epoch_us(requested_at)) / 3600000000.0 AS delay_hours
+FROM api_responses
+WHERE epoch_us(landed_at) - epoch_us(requested_at) > 86400000000
+"""
+
 STATUS_COLUMNS = [
     "response_id", "prefix", *REQUEST_KEY, "requested_at", "landed_at", "http_status",
     "reason", "outcome", "n_rows", "n_header", "n_chars",
@@ -167,3 +222,39 @@ def partial_snapshots(status: DataFrame, accepted: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.when(F.col("_ok").isNull(), F.col("geo_in")))).alias("lost"),
     )
     return per.where((F.col("n_accepted") > 0) & (F.col("n_accepted") < F.col("n_requests")))
+
+
+def correction_cells(replies: DataFrame, status: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Cells that a request's accepted reply changed compared with the usable reply it replaced.
+
+    The replaced reply is the usable one ranked next by (requested_at, response_id). Only the two
+    replies of corrected requests are decoded; their cells pair by (row_no, variable) in a full
+    outer join, so a cell missing on one side compares as null.
+    """
+    current = accepted.select(
+        *REQUEST_KEY, F.col("response_id").alias("new_response_id"), F.col("requested_at").alias("_new_at")
+    )
+    earlier = (
+        status.where(F.col("outcome") == "ok")
+        .join(current, REQUEST_KEY)
+        .where(F.struct("requested_at", "response_id") < F.struct("_new_at", "new_response_id"))
+        .groupBy(*REQUEST_KEY, "new_response_id")
+        .agg(F.max_by("response_id", F.struct("requested_at", "response_id")).alias("old_response_id"))
+    )
+    ids = earlier.select(F.col("old_response_id").alias("response_id")).unionByName(
+        earlier.select(F.col("new_response_id").alias("response_id"))
+    )
+    bodies = replies.select("response_id", "body").join(ids, "response_id", "left_semi").dropDuplicates(["response_id"])
+    shells = bodies.withColumn("prefix", F.lit(None).cast("string")).withColumn("year", F.lit(None).cast("int"))
+    decoded = cells(data_rows(decoded_replies(shells))).select("response_id", "row_no", "variable", "raw")
+    old = decoded.join(earlier, decoded["response_id"] == earlier["old_response_id"]).select(
+        "new_response_id", "row_no", "variable", F.col("raw").alias("old_raw")
+    )
+    new = decoded.join(
+        earlier.select("new_response_id"), decoded["response_id"] == earlier["new_response_id"]
+    ).select("new_response_id", "row_no", "variable", F.col("raw").alias("new_raw"))
+    pairs = old.join(new, ["new_response_id", "row_no", "variable"], "full")
+    changed = pairs.where(~F.col("old_raw").eqNullSafe(F.col("new_raw")))
+    return changed.join(earlier, "new_response_id").select(
+        "dataset", "group_code", "year", "old_response_id", "new_response_id", "row_no", "variable", "old_raw", "new_raw"
+    )

@@ -3,6 +3,11 @@
 ``Survey(spark, folder)`` names the intermediate tables once (status, accepted replies,
 decoded replies, data rows, cells) so each job composes the ones it needs; nothing runs until
 a job's result is acted on.
+
+Jobs that use the decoded data in several branches pass ``materialized=True``: the accepted
+replies (one row per request) and the decoded replies (one row per accepted reply, bodies already
+parsed) are then computed once and checkpointed to the shared folder, so JSON is parsed once and
+every later branch starts from files rather than from the raw replies.
 """
 
 from __future__ import annotations
@@ -13,13 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import decode, landing
 from panelkit.sources import tables
+from panelkit.storage import materialize
 
 
 class Survey:
-    def __init__(self, spark: SparkSession, folder: str, replies: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str, replies: DataFrame | None = None,
+                 materialized: bool = False):
         self.spark = spark
         self.folder = folder
         self._replies = replies
+        self.materialized = materialized
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        return materialize(df) if self.materialized else df
 
     @cached_property
     def replies(self) -> DataFrame:
@@ -31,7 +42,7 @@ class Survey:
 
     @cached_property
     def accepted(self) -> DataFrame:
-        return landing.accepted_replies(self.status)
+        return self._keep(landing.accepted_replies(self.status))
 
     @cached_property
     def bodies(self) -> DataFrame:
@@ -39,7 +50,7 @@ class Survey:
 
     @cached_property
     def decoded(self) -> DataFrame:
-        return decode.decoded_replies(self.bodies)
+        return self._keep(decode.decoded_replies(self.bodies))
 
     @cached_property
     def rows(self) -> DataFrame:
