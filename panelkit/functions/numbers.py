@@ -21,9 +21,12 @@ def is_number(raw: Column) -> Column:
 
 
 def to_number(raw: Column) -> Column:
-    """The nearest double to ``raw`` when it is a number, else null."""
-    stripped = F.regexp_replace(raw, r"^[ \t]+|[ \t]+$", "")
-    return F.when(raw.rlike(NUMBER_PATTERN), stripped.try_cast("double"))
+    """The nearest double to ``raw`` when it is a number, else null.
+
+    Spark's string-to-double cast trims surrounding whitespace itself, so one pattern test per
+    cell is the whole cost.
+    """
+    return F.when(raw.rlike(NUMBER_PATTERN), raw.try_cast("double"))
 
 
 def _q(name: str) -> str:
@@ -32,10 +35,7 @@ def _q(name: str) -> str:
 
 def to_number_sql(expr: str) -> str:
     """``to_number`` as SQL text, for building very wide projections in one call."""
-    return (
-        f"CASE WHEN {expr} RLIKE r'{NUMBER_PATTERN}' "
-        rf"THEN try_cast(regexp_replace({expr}, r'^[ \t]+|[ \t]+$', '') AS DOUBLE) END"
-    )
+    return f"CASE WHEN {expr} RLIKE r'{NUMBER_PATTERN}' THEN try_cast({expr} AS DOUBLE) END"
 
 
 def quote(name: str) -> str:

@@ -23,7 +23,7 @@ DEFAULT_MEASURE = "HP02_0001E"
 
 def _plan(s: Survey) -> panel.PanelPlan:
     """Panel decisions over a survey; materialized surveys get checkpointed decision tables."""
-    return panel.PanelPlan(s.accepted, s.headers, s.rows, s.cells, materialized=s.materialized)
+    return s.panel_plan()
 
 
 def _panel_survey(spark: SparkSession, folder: str) -> Survey:
@@ -88,7 +88,7 @@ def infer_types(spark: SparkSession, folder: str) -> DataFrame:
 def infer_types_first_row(spark: SparkSession, folder: str) -> DataFrame:
     """Type of each snapshot variable judged on the snapshot's first data row only."""
     s = _panel_survey(spark, folder)
-    return profile.infer_types_first_row(s.rows, s.headers, s.accepted)
+    return profile.infer_types_first_row(s.rows, s.schema, s.accepted)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +114,7 @@ def duplicate_area_rows(spark: SparkSession, folder: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Columns added, removed and reordered from one snapshot year to the next."""
     s = _panel_survey(spark, folder)
-    return profile.schema_drift(s.headers, s.decoded, s.accepted)
+    return profile.schema_drift(s.schema)
 
 
 def source_pushdown(spark: SparkSession, folder: str, states: list[str] | None = None,
@@ -145,38 +145,38 @@ def tag_period(spark: SparkSession, folder: str) -> DataFrame:
 def keep_numeric_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Retained columns of each snapshot: double measures in header order, then the keys."""
     s = _panel_survey(spark, folder)
-    return clean.keep_numeric_by_type(profile.infer_types(s.cells), s.headers, s.accepted)
+    return clean.keep_numeric_by_type(profile.infer_types(s.cells), s.schema)
 
 
 def keep_numeric_by_content(spark: SparkSession, folder: str) -> DataFrame:
     """Older column rule: keep a measure only when every remaining cell is a number."""
     s = _panel_survey(spark, folder)
-    return clean.content_rule(s.rows, s.cells)
+    return clean.content_rule(s.rows)
 
 
 def keep_mostly_numeric(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
     """Keep measures whose non-null cells are mostly numbers."""
     s = _panel_survey(spark, folder)
-    return clean.keep_mostly_numeric(s.rows, s.cells, threshold)
+    return clean.keep_mostly_numeric(s.rows, threshold)
 
 
 def drop_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Measures carrying no information in a snapshot."""
     s = _panel_survey(spark, folder)
-    return clean.drop_constant_columns(s.rows, s.cells)
+    return clean.drop_constant_columns(s.rows)
 
 
 def clean_anchor_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot cleaned by type rule: non-empty rows, double measures, long form."""
     s = _panel_survey(spark, folder)
-    retained = clean.keep_numeric_by_type(profile.infer_types(s.cells), s.headers, s.accepted)
+    retained = clean.keep_numeric_by_type(profile.infer_types(s.cells), s.schema)
     return clean.clean_anchor_snapshot(s.rows, retained)
 
 
 def clean_snapshot_by_content(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot cleaned by the older content rule; values stay text."""
     s = _panel_survey(spark, folder)
-    return clean.clean_snapshot_by_content(s.rows, clean.content_rule(s.rows, s.cells))
+    return clean.clean_snapshot_by_content(s.rows, clean.content_rule(s.rows))
 
 
 # ---- panels ------------------------------------------------------------------------------------
@@ -218,7 +218,7 @@ def shape_metrics(spark: SparkSession, folder: str) -> DataFrame:
     raw = s.rows.groupBy("prefix", "year").agg(
         F.count("*").alias("raw_rows"), F.count_if(F.col("n_values") > 0).alias("_clean_rows")
     )
-    raw_cols = profile.snapshot_variables(s.headers).groupBy("prefix", "year").agg(
+    raw_cols = profile.snapshot_variables(s.schema).groupBy("prefix", "year").agg(
         F.count("*").cast("int").alias("raw_columns")
     )
     retained = plan.retained().groupBy("prefix", "year").agg(
@@ -295,7 +295,7 @@ def label_variables(spark: SparkSession, folder: str) -> DataFrame:
 def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many measure codes seen in replies have a description, per group."""
     s = _panel_survey(spark, folder)
-    headers = s.headers.join(s.accepted.select("response_id", "group_code"), "response_id")
+    headers = s.schema.join(s.accepted.select("prefix", "group_code").distinct(), "prefix")
     return analysis.dictionary_coverage(headers, s.labels())
 
 

@@ -20,7 +20,7 @@ from panelkit import KEYS
 from panelkit.functions.numbers import is_number, to_number
 from panelkit.operators.decode import cells as explode_cells
 from panelkit.operators.decode import is_key
-from panelkit.operators.profile import SNAPSHOT, reference_replies, snapshot_variables
+from panelkit.operators.profile import SNAPSHOT, snapshot_variables
 
 ROW = ["prefix", "year", "response_id", "row_no"]
 
@@ -47,10 +47,10 @@ def tag_period(rows: DataFrame) -> DataFrame:
     )
 
 
-def valid_snapshots(headers: DataFrame) -> DataFrame:
+def valid_snapshots(schema: DataFrame) -> DataFrame:
     """Snapshots whose accepted headers, together, name all four keys."""
     return (
-        snapshot_variables(headers)
+        snapshot_variables(schema)
         .where(is_key(F.col("variable")))
         .groupBy(*SNAPSHOT)
         .agg(F.count("*").alias("_n"))
@@ -59,12 +59,11 @@ def valid_snapshots(headers: DataFrame) -> DataFrame:
     )
 
 
-def keep_numeric_by_type(types: DataFrame, headers: DataFrame, accepted: DataFrame) -> DataFrame:
+def keep_numeric_by_type(types: DataFrame, schema: DataFrame) -> DataFrame:
     """Retained columns per snapshot: double-typed measures in reference header order (measures
     missing from the reference reply follow by name), then GEO_ID, NAME, state, county."""
-    refs = reference_replies(accepted).select(F.col("ref_response_id").alias("response_id"))
-    ref_cols = headers.join(refs, "response_id", "left_semi").select(*SNAPSHOT, "variable", F.col("col_no").alias("_ref"))
-    valid = valid_snapshots(headers)
+    ref_cols = schema.select(*SNAPSHOT, "variable", F.col("ref_col_no").alias("_ref"))
+    valid = valid_snapshots(schema)
     measures = (
         types.where(F.col("inferred_type") == "double")
         .join(valid, SNAPSHOT, "left_semi")
@@ -102,13 +101,17 @@ def clean_anchor_snapshot(rows: DataFrame, retained: DataFrame) -> DataFrame:
     return long.select(*ROW, "GEO_ID", "variable", to_number(F.col("raw")).alias("value"))
 
 
-def content_rule(rows: DataFrame, cells: DataFrame) -> DataFrame:
+def _measure_cells_of_kept_rows(rows: DataFrame) -> DataFrame:
+    """Measure cells of non-empty rows, exploded from the rows themselves (no join needed)."""
+    return explode_cells(non_empty_rows(rows)).where(~is_key(F.col("variable")))
+
+
+def content_rule(rows: DataFrame) -> DataFrame:
     """Older column rule: a measure is kept when every remaining row holds a number for it."""
     kept_rows = non_empty_rows(rows)
     n_rows = kept_rows.groupBy(*SNAPSHOT).agg(F.count("*").alias("n_rows"))
-    measure_cells = cells.where(~is_key(F.col("variable")))
     stats = (
-        measure_cells.join(kept_rows.select("response_id", "row_no"), ["response_id", "row_no"], "left_semi")
+        _measure_cells_of_kept_rows(rows)
         .groupBy(*SNAPSHOT, "variable")
         .agg(F.count("raw").alias("_non_null"), F.count_if(is_number(F.col("raw"))).alias("n_number"))
         .where(F.col("_non_null") > 0)
@@ -125,12 +128,11 @@ def clean_snapshot_by_content(rows: DataFrame, rule: DataFrame) -> DataFrame:
     return long.select(*ROW, "GEO_ID", "variable", "raw")
 
 
-def _measure_stats_on_kept_rows(rows: DataFrame, cells: DataFrame) -> DataFrame:
+def _measure_stats_on_kept_rows(rows: DataFrame) -> DataFrame:
     kept_rows = non_empty_rows(rows)
     n_rows = kept_rows.groupBy(*SNAPSHOT).agg(F.count("*").alias("_rows"))
     stats = (
-        cells.where(~is_key(F.col("variable")))
-        .join(kept_rows.select("response_id", "row_no"), ["response_id", "row_no"], "left_semi")
+        _measure_cells_of_kept_rows(rows)
         .groupBy(*SNAPSHOT, "variable")
         .agg(
             F.count("raw").alias("n_non_null"),
@@ -141,9 +143,9 @@ def _measure_stats_on_kept_rows(rows: DataFrame, cells: DataFrame) -> DataFrame:
     return stats.join(n_rows, SNAPSHOT)
 
 
-def keep_mostly_numeric(rows: DataFrame, cells: DataFrame, threshold: float = 0.5) -> DataFrame:
+def keep_mostly_numeric(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Measures whose non-null cells on non-empty rows are mostly numbers; counts the cells nulled."""
-    stats = _measure_stats_on_kept_rows(rows, cells)
+    stats = _measure_stats_on_kept_rows(rows)
     kept = (F.col("n_number") > 0) & (F.col("n_number") >= F.lit(threshold) * F.col("n_non_null"))
     return stats.select(
         *SNAPSHOT, "variable", "n_non_null", "n_number", kept.alias("kept"),
@@ -151,9 +153,9 @@ def keep_mostly_numeric(rows: DataFrame, cells: DataFrame, threshold: float = 0.
     )
 
 
-def drop_constant_columns(rows: DataFrame, cells: DataFrame) -> DataFrame:
+def drop_constant_columns(rows: DataFrame) -> DataFrame:
     """Measures carrying no information on non-empty rows: all null, or one value in every row."""
-    stats = _measure_stats_on_kept_rows(rows, cells)
+    stats = _measure_stats_on_kept_rows(rows)
     n_null = (F.col("_rows") - F.col("n_non_null")).cast("bigint")
     constant = (F.col("n_non_null") == 0) | ((n_null == 0) & (F.col("n_distinct") == 1))
     return stats.select(*SNAPSHOT, "variable", n_null.alias("n_null"), "n_distinct", (~constant).alias("kept"))

@@ -39,10 +39,10 @@ class PanelPlan:
     snapshots times their width; the data-sized work is one pass over rows and cells.
     """
 
-    def __init__(self, accepted: DataFrame, headers: DataFrame, rows: DataFrame, cells: DataFrame,
+    def __init__(self, accepted: DataFrame, schema: DataFrame, rows: DataFrame, cells: DataFrame,
                  types: DataFrame | None = None, materialized: bool = False):
         self.accepted = accepted
-        self.headers = headers
+        self.schema = schema
         self.rows = rows
         self.cells = cells
         self.materialized = materialized
@@ -60,7 +60,7 @@ class PanelPlan:
         return anchors(self.accepted)
 
     def retained(self) -> DataFrame:
-        return self._keep("retained", lambda: keep_numeric_by_type(self.types, self.headers, self.accepted))
+        return self._keep("retained", lambda: keep_numeric_by_type(self.types, self.schema))
 
     def anchor_measures(self) -> DataFrame:
         """(prefix, variable, position) of each prefix's anchor measures, in panel order."""
@@ -89,7 +89,7 @@ class PanelPlan:
         missing = (
             later.select(*SNAPSHOT)
             .join(required, "prefix")
-            .join(snapshot_variables(self.headers), [*SNAPSHOT, "variable"], "left_anti")
+            .join(snapshot_variables(self.schema), [*SNAPSHOT, "variable"], "left_anti")
             .groupBy(*SNAPSHOT)
             .agg(F.array_sort(F.collect_list("variable")).alias("missing"))
         )

@@ -76,12 +76,27 @@ def reference_replies(accepted: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_variables(headers: DataFrame) -> DataFrame:
+def snapshot_schema(decoded: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Every variable named by an accepted header of each snapshot, with ``ref_col_no``: its
+    1-based column in the snapshot's reference reply (null when that reply lacks it).
+
+    One aggregate over header entries; the result is as small as the snapshots' schemas and
+    answers every later question about presence, key completeness and column order.
+    """
+    refs = reference_replies(accepted)
+    entries = decoded.select(*SNAPSHOT, "response_id", F.inline("entries")).join(refs, SNAPSHOT)
+    in_ref = F.col("response_id") == F.col("ref_response_id")
+    return entries.groupBy(*SNAPSHOT, "variable").agg(
+        F.min(F.when(in_ref, F.col("col_no"))).alias("ref_col_no")
+    )
+
+
+def snapshot_variables(schema: DataFrame) -> DataFrame:
     """Distinct variables named by any accepted header of each snapshot."""
-    return headers.select(*SNAPSHOT, "variable").distinct()
+    return schema.select(*SNAPSHOT, "variable")
 
 
-def infer_types_first_row(rows: DataFrame, headers: DataFrame, accepted: DataFrame) -> DataFrame:
+def infer_types_first_row(rows: DataFrame, schema: DataFrame, accepted: DataFrame) -> DataFrame:
     """Reference-style inference: double when the snapshot's first data row holds a number."""
     refs = reference_replies(accepted)
     first_rows = rows.where(F.col("row_no") == 1).join(
@@ -89,7 +104,7 @@ def infer_types_first_row(rows: DataFrame, headers: DataFrame, accepted: DataFra
     )
     first_cells = explode_cells(first_rows).select(*SNAPSHOT, "variable", "raw")
     return (
-        snapshot_variables(headers)
+        snapshot_variables(schema)
         .join(first_cells, [*SNAPSHOT, "variable"], "left")
         .select(
             *SNAPSHOT, "variable",
@@ -131,14 +146,15 @@ def duplicate_areas(rows: DataFrame) -> DataFrame:
     return repeated.join(distinct, [*SNAPSHOT, "GEO_ID"])
 
 
-def schema_drift(headers: DataFrame, decoded: DataFrame, accepted: DataFrame) -> DataFrame:
+def schema_drift(schema: DataFrame) -> DataFrame:
     """Year-to-year column changes per prefix: added, removed, and whether common columns moved."""
-    present = headers.groupBy(*SNAPSHOT).agg(F.array_sort(F.collect_set("variable")).alias("vars"))
-    refs = reference_replies(accepted)
-    order = decoded.join(
-        refs.select(F.col("ref_response_id").alias("response_id")), "response_id", "left_semi"
-    ).select(*SNAPSHOT, F.transform("entries", lambda e: e["variable"]).alias("order"))
-    snaps = present.join(order, SNAPSHOT, "left")
+    snaps = schema.groupBy(*SNAPSHOT).agg(
+        F.array_sort(F.collect_list("variable")).alias("vars"),
+        F.transform(
+            F.array_sort(F.collect_list(F.when(F.col("ref_col_no").isNotNull(), F.struct("ref_col_no", "variable")))),
+            lambda e: e["variable"],
+        ).alias("order"),
+    )
     w = Window.partitionBy("prefix").orderBy("year")
     snaps = (
         snaps.withColumn("prev_year", F.lag("year").over(w))

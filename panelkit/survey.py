@@ -16,7 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.operators import decode, landing
+from panelkit.operators import decode, landing, profile
 from panelkit.sources import tables
 from panelkit.storage import materialize
 
@@ -64,6 +64,16 @@ class Survey:
     def headers(self) -> DataFrame:
         return decode.header_table(self.decoded)
 
+    @cached_property
+    def schema(self) -> DataFrame:
+        """(prefix, year, variable, ref_col_no) for every snapshot: see ``snapshot_schema``."""
+        return self._keep(profile.snapshot_schema(self.decoded, self.accepted))
+
+    def panel_plan(self):
+        from panelkit.operators.panel import PanelPlan
+
+        return PanelPlan(self.accepted, self.schema, self.rows, self.cells, materialized=self.materialized)
+
     def groups(self) -> DataFrame:
         return tables.read_groups(self.spark, self.folder)
 

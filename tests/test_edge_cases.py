@@ -105,7 +105,7 @@ def test_type_inference_all_rows_and_first_row(spark):
     types = {r.variable: r.inferred_type for r in profile.infer_types(s.cells).collect()}
     assert types == {"GEO_ID": "string", "NAME": "string", "A": "double", "B": "string", "C": "string",
                      "state": "string", "county": "string"}
-    first = {r.variable: r.inferred_type for r in profile.infer_types_first_row(s.rows, s.headers, s.accepted).collect()}
+    first = {r.variable: r.inferred_type for r in profile.infer_types_first_row(s.rows, s.schema, s.accepted).collect()}
     assert (first["A"], first["B"], first["C"]) == ("string", "double", "string")
 
 
@@ -117,11 +117,11 @@ def test_numeric_column_rules_disagree_as_documented(spark):
         ["g3", "n3", "3", "30", "3", "c", None, "01", "3"],
     ]
     s = survey_of(spark, [reply(1, 2020, body(hdr, *data))])
-    retained = clean.keep_numeric_by_type(profile.infer_types(s.cells), s.headers, s.accepted)
+    retained = clean.keep_numeric_by_type(profile.infer_types(s.cells), s.schema)
     assert [r.variable for r in retained.orderBy("position").collect()] == ["COUNT", "SPARSE", *KEYS]
-    content = {r.variable: r.kept for r in clean.content_rule(s.rows, s.cells).collect()}
+    content = {r.variable: r.kept for r in clean.content_rule(s.rows).collect()}
     assert content == {"COUNT": True, "SPARSE": False, "MIXED": False, "TEXT": False}
-    mostly = {r.variable: (r.kept, r.n_nulled) for r in clean.keep_mostly_numeric(s.rows, s.cells).collect()}
+    mostly = {r.variable: (r.kept, r.n_nulled) for r in clean.keep_mostly_numeric(s.rows).collect()}
     assert mostly["MIXED"] == (True, 1) and mostly["TEXT"] == (False, 0) and mostly["EMPTY"] == (False, 0)
 
 
@@ -133,7 +133,7 @@ def test_panel_skips_years_lacking_anchor_columns_and_drops_added_ones(spark):
         reply(3, 2012, body(["county", "state", "NEW", "B", "A", "NAME", "GEO_ID"], ["1", "01", "9", "x", "5", "n1", "g1"])),
     ]
     s = survey_of(spark, rows)
-    plan = panel.PanelPlan(s.accepted, s.headers, s.rows, s.cells)
+    plan = s.panel_plan()
     rejected = [(r.year, list(r.missing), r.n_rows) for r in plan.rejected().collect()]
     assert rejected == [(2011, ["B"], 1)]
     long = sorted((r.year, r.variable, r.value) for r in plan.long().collect())
@@ -149,7 +149,7 @@ def test_panel_pads_a_measure_missing_from_one_reply(spark):
         reply(3, 2011, body(["GEO_ID", "NAME", "A", "state", "county"], ["g2", "n2", "7", "02", "2"]), geo_in="state:02"),
     ]
     s = survey_of(spark, rows)
-    plan = panel.PanelPlan(s.accepted, s.headers, s.rows, s.cells)
+    plan = s.panel_plan()
     got = sorted((r.GEO_ID, r.year, r.variable, r.value) for r in plan.long().collect())
     assert ("g2", 2011, "B", None) in got and len(got) == 6
 
