@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole-cell pattern for a number; blanks are spaces and tabs.
-NUMBER_PATTERN = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+# Whole-cell pattern for a number; blanks are spaces and tabs. ``\z`` is the true end of the
+# text (``$`` would also accept a trailing line break).
+NUMBER_PATTERN = r"^[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
 
 
 def is_number(raw: Column) -> Column:

@@ -13,6 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Row-group size of intermediate tables (bytes).
+ROW_GROUP_BYTES = 4 * 1024 * 1024
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local folder only when none is configured."""
     sc = spark.sparkContext
@@ -33,10 +37,15 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+    """Compute ``df`` once and cut its lineage by writing it as a Parquet table in the shared
+    checkpoint folder, then reading it back.
 
-    Later plans read the checkpointed files instead of re-running (and re-planning) the work,
-    and a lost executor costs a re-read, not a recomputation from the raw replies.
+    Later plans read the columnar files (pruning columns they do not need) instead of re-running
+    and re-planning the work, and a lost executor costs a re-read, not a recomputation.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = scratch_folder(spark, "table")
+    # Small row groups keep the table splittable, so later passes are not limited to one task
+    # per written file.
+    df.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
+    return spark.read.parquet(folder)
