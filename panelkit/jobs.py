@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators import analysis, clean, landing, panel, profile
+from panelkit.operators import analysis, clean, correlation, landing, panel, profile
 from panelkit.plans import collect as collect_plan
 from panelkit.plans import publish as publish_plan
 from panelkit.sinks import writers
@@ -26,8 +26,9 @@ def _plan(s: Survey) -> panel.PanelPlan:
     return s.panel_plan()
 
 
-def _panel_survey(spark: SparkSession, folder: str) -> Survey:
-    return Survey(spark, folder, materialized=True)
+def _panel_survey(spark: SparkSession, folder: str, prefixes: list[str] | None = None) -> Survey:
+    """A survey whose decoded data is checkpointed once; optionally only some prefixes' replies."""
+    return Survey(spark, folder, materialized=True, prefixes=prefixes)
 
 
 # ---- landing ---------------------------------------------------------------------------------
@@ -199,10 +200,10 @@ def build_panels(spark: SparkSession, folder: str) -> DataFrame:
 def append_snapshot(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX,
                     year: int | None = None) -> DataFrame:
     """Append one newly arrived year to a panel built from the years before it."""
-    s = _panel_survey(spark, folder)
+    s = _panel_survey(spark, folder, [prefix])
     if year is None:
-        year = s.accepted.where(F.col("prefix") == prefix).agg(F.max("year")).first()[0]
-    mine = s.replies.where(F.col("prefix") == prefix)
+        year = s.accepted.agg(F.max("year")).first()[0]
+    mine = s.replies
     before = Survey(spark, folder, mine.where(F.col("year") < year), materialized=True)
     upto = Survey(spark, folder, mine.where(F.col("year") <= year), materialized=True)
     existing = _plan(before).long()
@@ -239,19 +240,19 @@ def shape_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def state_year_totals(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX,
                       measure: str = DEFAULT_MEASURE) -> DataFrame:
     """Per state and year: areas reporting one measure and its total."""
-    return analysis.state_year_totals(_plan(_panel_survey(spark, folder)).long(), prefix, measure)
+    return analysis.state_year_totals(_plan(_panel_survey(spark, folder, [prefix])).long(), prefix, measure)
 
 
 def state_rollup(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX,
                  measure: str = DEFAULT_MEASURE) -> DataFrame:
     """One measure totalled by state and year, with per-year subtotals and a grand total."""
-    return analysis.state_rollup(_plan(_panel_survey(spark, folder)).long(), prefix, measure)
+    return analysis.state_rollup(_plan(_panel_survey(spark, folder, [prefix])).long(), prefix, measure)
 
 
 def top_areas_by_measure(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX,
                          measure: str = DEFAULT_MEASURE, k: int = 10) -> DataFrame:
     """The k areas with the largest value of one measure in each state and year."""
-    return analysis.top_areas(_plan(_panel_survey(spark, folder)).long(), prefix, measure, k)
+    return analysis.top_areas(_plan(_panel_survey(spark, folder, [prefix])).long(), prefix, measure, k)
 
 
 def measure_summary_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,10 +283,18 @@ def multi_year_trend(spark: SparkSession, folder: str) -> DataFrame:
 def join_groups(spark: SparkSession, folder: str, prefix_a: str = DEFAULT_PREFIX,
                 prefix_b: str = DEFAULT_OTHER_PREFIX) -> DataFrame:
     """Two groups' panels side by side per area and year, in long form."""
-    plan = _plan(_panel_survey(spark, folder))
+    plan = _plan(_panel_survey(spark, folder, [prefix_a, prefix_b]))
     return analysis.join_groups(plan.long(), plan.anchor_measures(), prefix_a, prefix_b)
 
 
+def cross_group_correlation(spark: SparkSession, folder: str, prefix_a: str = DEFAULT_PREFIX,
+                            prefix_b: str = DEFAULT_OTHER_PREFIX) -> DataFrame:
+    """Pearson correlation of every measure of one group with every measure of another, per year."""
+    plan = _plan(_panel_survey(spark, folder, [prefix_a, prefix_b]))
+    long = analysis.unique_key_rows(plan.long())
+    return correlation.cross_correlation(long, plan.anchor_measures(), prefix_a, prefix_b)
+
+
 def label_variables(spark: SparkSession, folder: str) -> DataFrame:
     """Each panel measure with its description from the code dictionary."""
     s = _panel_survey(spark, folder)
@@ -398,7 +407,7 @@ def publish_panels(spark: SparkSession, folder: str, root: str | None = None) ->
 
 def panel_wide_export(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """One prefix's panel in its wide form: a double column per anchor measure, keys, year."""
-    plan = _plan(_panel_survey(spark, folder))
+    plan = _plan(_panel_survey(spark, folder, [prefix]))
     return panel.wide_panel(plan.long().where(F.col("prefix") == prefix), panel.panel_measure_list(plan, prefix))
 
 

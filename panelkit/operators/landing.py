@@ -67,6 +67,51 @@ FROM api_responses
 WHERE epoch_us(landed_at) - epoch_us(requested_at) > 86400000000
 """
 
+# DuckDB SQL: status-200 replies that cannot be decoded, with the reason.
+QUARANTINE_SQL = f"""
+WITH c AS ({REPLY_OUTCOMES_SQL})
+SELECT response_id, dataset, group_code, year, geo_in,
+       CASE WHEN body IS NULL THEN 'null_body'
+            WHEN doc IS NULL THEN 'not_json'
+            WHEN json_type(doc) <> 'ARRAY' THEN 'not_array'
+            WHEN json_array_length(doc) <= 1 THEN 'header_only'
+            ELSE 'bad_element' END AS reason,
+       CAST(length(body) AS BIGINT) AS n_chars
+FROM c WHERE http_status = 200 AND outcome <> 'ok'
+"""
+
+# DuckDB SQL: replies per UTC request day and outcome.
+DAILY_OUTCOMES_SQL = f"""
+WITH c AS ({REPLY_OUTCOMES_SQL})
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, outcome,
+       count(DISTINCT response_id) AS n_responses, count(DISTINCT group_code) AS n_groups,
+       CAST(coalesce(sum(CASE WHEN outcome = 'ok' THEN n_elements - 1 END), 0) AS BIGINT) AS n_rows
+FROM c GROUP BY ALL
+"""
+
+# DuckDB SQL: attempts per request and the time to the first usable reply.
+RETRY_PROFILE_SQL = f"""
+WITH c AS ({REPLY_OUTCOMES_SQL}),
+k AS (SELECT dataset, group_code, year, geo_in, geo_for,
+             min(CASE WHEN outcome = 'ok' THEN requested_at END) AS ok_at FROM c GROUP BY ALL)
+SELECT c.dataset, c.group_code, c.year, c.geo_in, c.geo_for,
+       count(*) AS n_attempts, min(c.requested_at) AS first_at, any_value(k.ok_at) AS ok_at,
+       count(*) FILTER (WHERE k.ok_at IS NULL OR c.requested_at < k.ok_at) AS n_before_ok,
+       count(*) FILTER (WHERE c.outcome = 'ok') AS n_usable
+FROM c JOIN k USING (dataset, group_code, year, geo_in, geo_for)
+GROUP BY ALL
+"""
+
+# DuckDB SQL: group-years with accepted replies and requests that never got a usable one.
+PARTIAL_SNAPSHOTS_SQL = f"""
+WITH c AS ({REPLY_OUTCOMES_SQL}),
+r AS (SELECT dataset, group_code, year, geo_in, geo_for, bool_or(outcome = 'ok') AS ok FROM c GROUP BY ALL)
+SELECT dataset, group_code, year, count(*) AS n_requests, count(*) FILTER (WHERE ok) AS n_accepted,
+       list_sort(list(DISTINCT geo_in) FILTER (WHERE NOT ok)) AS lost
+FROM r GROUP BY ALL
+HAVING bool_or(ok) AND bool_or(NOT ok)
+"""
+
 STATUS_COLUMNS = [
     "response_id", "prefix", *REQUEST_KEY, "requested_at", "landed_at", "http_status",
     "reason", "outcome", "n_rows", "n_header", "n_chars",

@@ -15,10 +15,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_replies(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed replies with their snapshot ``prefix``; a reply landed twice appears twice."""
+def group_code_candidates(prefix: str) -> list[str]:
+    """Group codes that could end ``prefix``: every text that follows one of its '_'."""
+    parts = prefix.split("_")
+    return ["_".join(parts[i:]) for i in range(1, len(parts))]
+
+
+def read_replies(spark: SparkSession, folder: str, prefixes: list[str] | None = None) -> DataFrame:
+    """Landed replies with their snapshot ``prefix``; a reply landed twice appears twice.
+
+    With ``prefixes``, only those snapshots' replies are read: a filter on ``group_code`` (the
+    possible endings of each prefix) reaches the Parquet scan, and the exact prefix test follows.
+    """
     replies = read_table(spark, folder, "api_responses")
-    return replies.withColumn("prefix", prefix_of(F.col("dataset"), F.col("group_code")))
+    if prefixes is not None:
+        codes = sorted({c for p in prefixes for c in group_code_candidates(p)})
+        replies = replies.where(F.col("group_code").isin(codes))
+    replies = replies.withColumn("prefix", prefix_of(F.col("dataset"), F.col("group_code")))
+    if prefixes is not None:
+        replies = replies.where(F.col("prefix").isin(list(prefixes)))
+    return replies
 
 
 def read_groups(spark: SparkSession, folder: str) -> DataFrame:

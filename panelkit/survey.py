@@ -23,18 +23,21 @@ from panelkit.storage import materialize
 
 class Survey:
     def __init__(self, spark: SparkSession, folder: str, replies: DataFrame | None = None,
-                 materialized: bool = False):
+                 materialized: bool = False, prefixes: list[str] | None = None):
         self.spark = spark
         self.folder = folder
         self._replies = replies
         self.materialized = materialized
+        self.prefixes = prefixes
 
     def _keep(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.materialized else df
 
     @cached_property
     def replies(self) -> DataFrame:
-        return self._replies if self._replies is not None else tables.read_replies(self.spark, self.folder)
+        if self._replies is not None:
+            return self._replies
+        return tables.read_replies(self.spark, self.folder, self.prefixes)
 
     @cached_property
     def status(self) -> DataFrame:

@@ -118,3 +118,48 @@ def panels(df):
                     raw = row.get(v)
                     out.append((prefix, year, rid, row_no, v, float(raw) if is_number(raw) else None))
     return out
+
+
+def correlations(df, prefix_a, prefix_b):
+    """(year, var_a, var_b, n, corr) by direct pairing, keys repeated within a panel ignored."""
+    import math
+
+    rows = defaultdict(lambda: defaultdict(list))
+    for prefix, year, rid, row_no, v, value in panels(df):
+        rows[(prefix, year)][(rid, row_no)].append((v, value))
+    cells = decode(df)
+    geo = {(p, y, rid, rn): raw for p, y, rid, rn, c, name, raw in cells if name == "GEO_ID"}
+    by_key = {}
+    for (prefix, year), rs in rows.items():
+        counts = defaultdict(int)
+        for (rid, rn) in rs:
+            counts[geo.get((prefix, year, rid, rn))] += 1
+        for (rid, rn), vals in rs.items():
+            g = geo.get((prefix, year, rid, rn))
+            if g is not None and counts[g] == 1:
+                by_key[(prefix, year, g)] = dict(vals)
+    out = []
+    years = {y for (p, y, g) in by_key}
+    for year in years:
+        areas = {g for (p, y, g) in by_key if y == year and p == prefix_a} & {g for (p, y, g) in by_key if y == year and p == prefix_b}
+        if not areas:
+            continue
+        sample = next(iter(areas))
+        for va in by_key[(prefix_a, year, sample)]:
+            for vb in by_key[(prefix_b, year, sample)]:
+                pairs = [(by_key[(prefix_a, year, g)][va], by_key[(prefix_b, year, g)][vb]) for g in areas]
+                pairs = [(x, y) for x, y in pairs if x is not None and y is not None]
+                n = len(pairs)
+                if n == 0:
+                    continue
+                corr = None
+                if n >= 2:
+                    mx = sum(x for x, _ in pairs) / n
+                    my = sum(y for _, y in pairs) / n
+                    sxx = sum((x - mx) ** 2 for x, _ in pairs)
+                    syy = sum((y - my) ** 2 for _, y in pairs)
+                    sxy = sum((x - mx) * (y - my) for x, y in pairs)
+                    if len({x for x, _ in pairs}) > 1 and len({y for _, y in pairs}) > 1:
+                        corr = sxy / math.sqrt(sxx * syy)
+                out.append((year, va, vb, n, corr))
+    return out

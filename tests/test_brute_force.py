@@ -24,3 +24,18 @@ def test_panels_match_model(spark, data_dir, folder):
     want = sorted(model.panels(model.load(path)))
     assert len(got) == len(want)
     assert got == want
+
+
+def test_correlation_matches_model(spark, data_dir):
+    path = f"{data_dir}/sf0.001"
+    got = {(r.year, r.var_a, r.var_b): (r.n, r.corr) for r in
+           jobs.cross_group_correlation(spark, path, "pnl5_profile_HP02", "pnl5_profile_HP03").collect()}
+    want = {(y, a, b): (n, c) for y, a, b, n, c in
+            model.correlations(model.load(path), "pnl5_profile_HP02", "pnl5_profile_HP03")}
+    assert set(got) == set(want)
+    for k, (n, c) in want.items():
+        assert got[k][0] == n, k
+        if c is None:
+            assert got[k][1] is None, k
+        else:
+            assert got[k][1] is not None and abs(got[k][1] - c) < 1e-6, (k, got[k][1], c)
