@@ -146,7 +146,7 @@ def tag_period(spark: SparkSession, folder: str) -> DataFrame:
 def keep_numeric_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Retained columns of each snapshot: double measures in header order, then the keys."""
     s = _panel_survey(spark, folder)
-    return clean.keep_numeric_by_type(profile.infer_types(s.cells), s.schema)
+    return clean.keep_numeric_by_type(s.types, s.schema)
 
 
 def keep_numeric_by_content(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +170,7 @@ def drop_constant_columns(spark: SparkSession, folder: str) -> DataFrame:
 def clean_anchor_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot cleaned by type rule: non-empty rows, double measures, long form."""
     s = _panel_survey(spark, folder)
-    retained = clean.keep_numeric_by_type(profile.infer_types(s.cells), s.schema)
+    retained = clean.keep_numeric_by_type(s.types, s.schema)
     return clean.clean_anchor_snapshot(s.rows, retained)
 
 
@@ -311,7 +311,7 @@ def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def dictionary_type_check(spark: SparkSession, folder: str) -> DataFrame:
     """Documented value type of each code against the type inferred from the data."""
     s = _panel_survey(spark, folder)
-    return analysis.dictionary_type_check(profile.infer_types(s.cells), s.labels())
+    return analysis.dictionary_type_check(s.types, s.labels())
 
 
 def area_name_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,7 +360,7 @@ def raw_json_sink(spark: SparkSession, folder: str, root: str | None = None) ->
 def _staged(spark: SparkSession, folder: str, root: str | None) -> tuple[str, list[str]]:
     s = _panel_survey(spark, folder)
     root = root or scratch_folder(spark, "staged")
-    writers.stage_snapshots(publish_plan.stored_replies(spark, s), profile.infer_types(s.cells), root)
+    writers.stage_snapshots(publish_plan.stored_replies(spark, s), s.types, root)
     prefixes = sorted({r.prefix for r in s.accepted.select("prefix").distinct().collect()})
     return root, prefixes
 

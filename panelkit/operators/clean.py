@@ -60,9 +60,9 @@ def valid_snapshots(schema: DataFrame) -> DataFrame:
 
 
 def keep_numeric_by_type(types: DataFrame, schema: DataFrame) -> DataFrame:
-    """Retained columns per snapshot: double-typed measures in reference header order (measures
-    missing from the reference reply follow by name), then GEO_ID, NAME, state, county."""
-    ref_cols = schema.select(*SNAPSHOT, "variable", F.col("ref_col_no").alias("_ref"))
+    """Retained columns per snapshot: double-typed measures in lead-reply header order (measures
+    missing from the lead reply follow by name), then GEO_ID, NAME, state, county."""
+    ref_cols = schema.select(*SNAPSHOT, "variable", F.col("lead_col_no").alias("_ref"))
     valid = valid_snapshots(schema)
     measures = (
         types.where(F.col("inferred_type") == "double")
@@ -81,17 +81,21 @@ def keep_numeric_by_type(types: DataFrame, schema: DataFrame) -> DataFrame:
 def project_measures(rows: DataFrame, measures: DataFrame, on: list[str], keep: list[str]) -> DataFrame:
     """Long cells of ``rows`` on the wanted ``measures`` (``on`` columns plus ``variable``).
 
-    Cells present in a reply are taken from it; a wanted measure that a reply's header lacks is
-    emitted with a null ``raw`` for each of its rows, so every row carries every wanted measure.
+    One pass: each row emits its own cells plus a null cell for every wanted measure its reply's
+    header lacks (``array_except`` against the small per-``on`` list of wanted names), and a
+    broadcast hash join on (``on``, variable) keeps the wanted ones.
     """
     wanted = measures.select(*on, "variable")
-    present = explode_cells(rows, keep).join(wanted, [*on, "variable"])
     lists = wanted.groupBy(*on).agg(F.collect_set("variable").alias("_want"))
     names = F.transform("entries", lambda e: e["variable"])
-    padding = rows.join(lists, on).select(
-        *ROW, *keep, F.explode(F.array_except("_want", names)).alias("variable"), F.lit(None).cast("string").alias("raw")
+    own = F.transform(
+        "entries", lambda e: F.struct(e["variable"].alias("variable"), F.get(F.col("cells"), e["pos"]).alias("raw"))
     )
-    return present.drop("col_no").unionByName(padding)
+    missing = F.transform(
+        F.array_except("_want", names), lambda m: F.struct(m.alias("variable"), F.lit(None).cast("string").alias("raw"))
+    )
+    generated = rows.join(lists, on).select(*ROW, *keep, F.inline(F.concat(own, missing)))
+    return generated.join(wanted, [*on, "variable"])
 
 
 def clean_anchor_snapshot(rows: DataFrame, retained: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ class PanelPlan:
             .groupBy(*SNAPSHOT)
             .agg(F.array_sort(F.collect_list("variable")).alias("missing"))
         )
-        n_rows = self.rows.groupBy(*SNAPSHOT).agg(F.count("*").alias("n_rows"))
+        n_rows = self.accepted.groupBy(*SNAPSHOT).agg(F.sum("n_rows").alias("n_rows"))
         return missing.join(n_rows, SNAPSHOT, "left").select(
             *SNAPSHOT, "missing", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
         )

@@ -68,26 +68,48 @@ def approx_distinct(cells: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def reference_replies(accepted: DataFrame) -> DataFrame:
+def lead_replies(accepted: DataFrame) -> DataFrame:
     """Per snapshot, the accepted reply with the smallest (geo_in, geo_for): its first data row is
     the snapshot's first row and its header fixes column order."""
     return accepted.groupBy(*SNAPSHOT).agg(
-        F.min_by("response_id", F.struct("geo_in", "geo_for")).alias("ref_response_id")
+        F.min_by("response_id", F.struct("geo_in", "geo_for")).alias("lead_response_id")
+    )
+
+
+def snapshot_profile(cells: DataFrame, accepted: DataFrame) -> DataFrame:
+    """One pass over cells giving, per (prefix, year, variable): the inferred type, the cell counts
+    and ``lead_col_no`` (the variable's column in the snapshot's lead reply, null if absent).
+
+    Every header variable has cells (a usable reply holds at least one data row), so this single
+    aggregate serves as both the type table and the snapshot schema.
+    """
+    leads = lead_replies(accepted)
+    flagged = cells.join(leads, SNAPSHOT).withColumn("_lead", F.col("response_id") == F.col("lead_response_id"))
+    counts = flagged.groupBy(*SNAPSHOT, "variable").agg(
+        F.count("*").alias("n_cells"),
+        F.count("raw").alias("n_non_null"),
+        F.count_if(is_number(F.col("raw"))).alias("n_number"),
+        F.min(F.when(F.col("_lead"), F.col("col_no"))).alias("lead_col_no"),
+    )
+    return counts.select(
+        *SNAPSHOT, "variable",
+        inferred_type(F.col("variable"), F.col("n_non_null"), F.col("n_number")).alias("inferred_type"),
+        "n_cells", "n_non_null", "n_number", "lead_col_no",
     )
 
 
 def snapshot_schema(decoded: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Every variable named by an accepted header of each snapshot, with ``ref_col_no``: its
-    1-based column in the snapshot's reference reply (null when that reply lacks it).
+    """Every variable named by an accepted header of each snapshot, with ``lead_col_no``: its
+    1-based column in the snapshot's lead reply (null when that reply lacks it).
 
     One aggregate over header entries; the result is as small as the snapshots' schemas and
     answers every later question about presence, key completeness and column order.
     """
-    refs = reference_replies(accepted)
+    refs = lead_replies(accepted)
     entries = decoded.select(*SNAPSHOT, "response_id", F.inline("entries")).join(refs, SNAPSHOT)
-    in_ref = F.col("response_id") == F.col("ref_response_id")
+    in_ref = F.col("response_id") == F.col("lead_response_id")
     return entries.groupBy(*SNAPSHOT, "variable").agg(
-        F.min(F.when(in_ref, F.col("col_no"))).alias("ref_col_no")
+        F.min(F.when(in_ref, F.col("col_no"))).alias("lead_col_no")
     )
 
 
@@ -97,10 +119,10 @@ def snapshot_variables(schema: DataFrame) -> DataFrame:
 
 
 def infer_types_first_row(rows: DataFrame, schema: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Reference-style inference: double when the snapshot's first data row holds a number."""
-    refs = reference_replies(accepted)
+    """First-row inference: double when the snapshot's first data row holds a number."""
+    refs = lead_replies(accepted)
     first_rows = rows.where(F.col("row_no") == 1).join(
-        refs.select(F.col("ref_response_id").alias("response_id")), "response_id", "left_semi"
+        refs.select(F.col("lead_response_id").alias("response_id")), "response_id", "left_semi"
     )
     first_cells = explode_cells(first_rows).select(*SNAPSHOT, "variable", "raw")
     return (
@@ -151,7 +173,7 @@ def schema_drift(schema: DataFrame) -> DataFrame:
     snaps = schema.groupBy(*SNAPSHOT).agg(
         F.array_sort(F.collect_list("variable")).alias("vars"),
         F.transform(
-            F.array_sort(F.collect_list(F.when(F.col("ref_col_no").isNotNull(), F.struct("ref_col_no", "variable")))),
+            F.array_sort(F.collect_list(F.when(F.col("lead_col_no").isNotNull(), F.struct("lead_col_no", "variable")))),
             lambda e: e["variable"],
         ).alias("order"),
     )

@@ -67,15 +67,24 @@ class Survey:
     def headers(self) -> DataFrame:
         return decode.header_table(self.decoded)
 
+    @cached_property
+    def snapshot_profile(self) -> DataFrame:
+        """Types, cell counts and lead-reply column of every snapshot variable, in one pass."""
+        return self._keep(profile.snapshot_profile(self.cells, self.accepted))
+
     @cached_property
     def schema(self) -> DataFrame:
-        """(prefix, year, variable, ref_col_no) for every snapshot: see ``snapshot_schema``."""
-        return self._keep(profile.snapshot_schema(self.decoded, self.accepted))
+        """(prefix, year, variable, lead_col_no) for every snapshot."""
+        return self.snapshot_profile.select("prefix", "year", "variable", "lead_col_no")
+
+    @cached_property
+    def types(self) -> DataFrame:
+        return self.snapshot_profile.drop("lead_col_no")
 
     def panel_plan(self):
         from panelkit.operators.panel import PanelPlan
 
-        return PanelPlan(self.accepted, self.schema, self.rows, self.cells, materialized=self.materialized)
+        return PanelPlan(self.accepted, self.schema, self.rows, self.cells, types=self.types)
 
     def groups(self) -> DataFrame:
         return tables.read_groups(self.spark, self.folder)

@@ -163,3 +163,29 @@ def correlations(df, prefix_a, prefix_b):
                         corr = sxy / math.sqrt(sxx * syy)
                 out.append((year, va, vb, n, corr))
     return out
+
+
+def types(df):
+    """(prefix, year, variable, inferred_type, n_cells, n_non_null, n_number)."""
+    stats = defaultdict(lambda: [0, 0, 0])
+    for prefix, year, rid, row_no, col_no, name, raw in decode(df):
+        s = stats[(prefix, year, name)]
+        s[0] += 1
+        s[1] += raw is not None
+        s[2] += is_number(raw)
+    out = []
+    for (prefix, year, name), (n, nn, num) in stats.items():
+        kind = "double" if name not in KEYS and nn > 0 and num == nn else "string"
+        out.append((prefix, year, name, kind, n, nn, num))
+    return out
+
+
+def non_empty_rows(df):
+    """(prefix, year, response_id, row_no, n_values) of rows with a non-null measure cell."""
+    rows = defaultdict(int)
+    seen = set()
+    for prefix, year, rid, row_no, col_no, name, raw in decode(df):
+        seen.add((prefix, year, rid, row_no))
+        if name not in KEYS and raw is not None:
+            rows[(prefix, year, rid, row_no)] += 1
+    return [(*k, rows[k]) for k in seen if rows[k] > 0]

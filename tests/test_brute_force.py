@@ -3,7 +3,7 @@
 
 import pytest
 
-import reference_model as model
+import plain_model as model
 from panelkit import jobs
 
 
@@ -39,3 +39,18 @@ def test_correlation_matches_model(spark, data_dir):
             assert got[k][1] is None, k
         else:
             assert got[k][1] is not None and abs(got[k][1] - c) < 1e-6, (k, got[k][1], c)
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_types_match_model(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    got = sorted(tuple(r) for r in jobs.infer_types(spark, path).collect())
+    assert got == sorted(model.types(model.load(path)))
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_empty_rows_match_model(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    got = sorted(tuple(r) for r in jobs.drop_empty_rows(spark, path)
+                 .select("prefix", "year", "response_id", "row_no", "n_values").collect())
+    assert got == sorted(model.non_empty_rows(model.load(path)))
