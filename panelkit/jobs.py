@@ -272,12 +272,14 @@ def balanced_panel_areas(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
     """Change of every area's measure from its previous reported year."""
-    return analysis.year_over_year(_plan(_panel_survey(spark, folder)).long())
+    plan = _plan(_panel_survey(spark, folder))
+    return analysis.year_over_year(plan.long(), plan.panel_rows())
 
 
 def multi_year_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line trend of every area's series of each measure."""
-    return analysis.trend(_plan(_panel_survey(spark, folder)).long())
+    plan = _plan(_panel_survey(spark, folder))
+    return analysis.trend(plan.long(), plan.panel_rows())
 
 
 def join_groups(spark: SparkSession, folder: str, prefix_a: str = DEFAULT_PREFIX,
@@ -291,7 +293,7 @@ def cross_group_correlation(spark: SparkSession, folder: str, prefix_a: str = DE
                             prefix_b: str = DEFAULT_OTHER_PREFIX) -> DataFrame:
     """Pearson correlation of every measure of one group with every measure of another, per year."""
     plan = _plan(_panel_survey(spark, folder, [prefix_a, prefix_b]))
-    long = analysis.unique_key_rows(plan.long())
+    long = analysis.unique_key_rows(plan.long(), plan.panel_rows())
     return correlation.cross_correlation(long, plan.anchor_measures(), prefix_a, prefix_b)
 
 
