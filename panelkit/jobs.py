@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators import analysis, clean, correlation, landing, panel, profile
+from panelkit.operators import analysis, clean, correlation, landing, panel, profile, redundancy
 from panelkit.plans import collect as collect_plan
 from panelkit.plans import publish as publish_plan
 from panelkit.sinks import writers
-from panelkit.storage import scratch_folder
+from panelkit.storage import materialize, scratch_folder
 from panelkit.sources.catalog import snapshot_catalog_from_listing
 from panelkit.survey import Survey
 
@@ -297,6 +297,25 @@ def cross_group_correlation(spark: SparkSession, folder: str, prefix_a: str = DE
     return correlation.cross_correlation(long, plan.anchor_measures(), prefix_a, prefix_b)
 
 
+def _redundancy(spark: SparkSession, folder: str):
+    plan = _plan(_panel_survey(spark, folder))
+    long_unique = analysis.unique_key_rows(plan.long(), plan.panel_rows())
+    index = materialize(redundancy.measure_index(plan.anchor_measures()))
+    return materialize(redundancy.redundant_pairs(long_unique, index)), index
+
+
+def drop_redundant_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Panel measures repeating an earlier measure (within or across groups), with the one kept."""
+    pairs, index = _redundancy(spark, folder)
+    return redundancy.drop_redundant(pairs, index)
+
+
+def redundant_variable_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Classes of panel measures connected by redundancy, named by their smallest member."""
+    pairs, index = _redundancy(spark, folder)
+    return redundancy.redundancy_classes(pairs, index)
+
+
 def label_variables(spark: SparkSession, folder: str) -> DataFrame:
     """Each panel measure with its description from the code dictionary."""
     s = _panel_survey(spark, folder)

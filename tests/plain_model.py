@@ -189,3 +189,30 @@ def non_empty_rows(df):
         if name not in KEYS and raw is not None:
             rows[(prefix, year, rid, row_no)] += 1
     return [(*k, rows[k]) for k in seen if rows[k] > 0]
+
+
+def redundant(df, min_common=10):
+    """{(u, v): n_common} over measures (prefix, variable) with u < v, by direct comparison."""
+    rows = defaultdict(dict)
+    for prefix, year, rid, row_no, v, value in panels(df):
+        rows[(prefix, year, rid, row_no)][v] = value
+    geo = {(p, y, rid, rn): raw for p, y, rid, rn, c, name, raw in decode(df) if name == "GEO_ID"}
+    counts = defaultdict(int)
+    for (prefix, year, rid, rn) in rows:
+        counts[(prefix, year, geo.get((prefix, year, rid, rn)))] += 1
+    values = defaultdict(dict)
+    for (prefix, year, rid, rn), vals in rows.items():
+        g = geo.get((prefix, year, rid, rn))
+        if g is None or counts[(prefix, year, g)] != 1:
+            continue
+        for v, x in vals.items():
+            if x is not None:
+                values[(prefix, v)][(g, year)] = x
+    measures = sorted({(p, v) for (p, y, r, n), vals in rows.items() for v in vals})
+    out = {}
+    for i, u in enumerate(measures):
+        for w in measures[i + 1:]:
+            common = values[u].keys() & values[w].keys()
+            if len(common) >= min_common and all(values[u][k] == values[w][k] for k in common):
+                out[(u, w)] = len(common)
+    return out

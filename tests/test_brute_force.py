@@ -54,3 +54,17 @@ def test_empty_rows_match_model(spark, data_dir, folder):
     got = sorted(tuple(r) for r in jobs.drop_empty_rows(spark, path)
                  .select("prefix", "year", "response_id", "row_no", "n_values").collect())
     assert got == sorted(model.non_empty_rows(model.load(path)))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_redundancy_matches_model(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    want = model.redundant(model.load(path))
+    got = jobs.drop_redundant_columns(spark, path).collect()
+    earliest = {}
+    for (u, w), n in sorted(want.items()):
+        earliest.setdefault(w, (u, n))
+    assert {(r.prefix, r.variable): ((r.kept_prefix, r.kept_variable), r.n_common) for r in got} == earliest
+    classes = jobs.redundant_variable_classes(spark, path).collect()
+    members = {m for pair in want for m in pair}
+    assert {(r.prefix, r.variable) for r in classes} == members
