@@ -14,6 +14,7 @@ from panelkit.plans import publish as publish_plan
 from panelkit.sinks import writers
 from panelkit.storage import materialize, scratch_folder
 from panelkit.sources.catalog import snapshot_catalog_from_listing
+from panelkit.sources.tables import REQUEST_KEY
 from panelkit.survey import Survey
 
 DEFAULT_PREFIX = "pnl5_profile_HP02"
@@ -33,9 +34,14 @@ def _panel_survey(spark: SparkSession, folder: str, prefixes: list[str] | None =
 
 # ---- landing ---------------------------------------------------------------------------------
 
-def latest_response_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Per request, the latest usable reply: the table every later stage starts from."""
-    return landing.latest_response_table(Survey(spark, folder).accepted)
+def latest_response_upsert(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Upsert every landed reply into the keyed landing table (per request, the latest usable
+    reply) and return the table: the table every later stage starts from."""
+    table = table or scratch_folder(spark, "latest-responses")
+    accepted = Survey(spark, folder).accepted
+    columns = [*landing.latest_response_table(accepted).columns, "prefix"]
+    landing.upsert_keyed(accepted.select(*columns), table, [*REQUEST_KEY, "prefix"], columns)
+    return spark.read.parquet(table).select(*columns[:-1])
 
 
 def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -108,12 +108,5 @@ def cells(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return rows.select(*carry, F.inline(cell))
 
 
-def header_table(replies: DataFrame) -> DataFrame:
-    """One row per (accepted reply, distinct header name) with its col_no: the snapshot schemas."""
-    return replies.select(
-        "prefix", "year", "response_id", "geo_in", "geo_for", F.inline("entries")
-    ).drop("pos")
-
-
 def is_key(variable: Column) -> Column:
     return variable.isin(*KEYS)

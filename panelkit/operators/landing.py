@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.payload import failure_reason, outcome, parse_payload
 from panelkit.operators.decode import cells, data_rows, decoded_replies
 from panelkit.sources.tables import REQUEST_KEY
+from panelkit.storage import materialize
 
 # DuckDB SQL for one row per distinct landed reply with its outcome: the same rules as
 # ``reply_status``, stated independently with DuckDB's JSON functions.
@@ -179,17 +180,34 @@ def latest_response_table(accepted: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` accepted replies into ``current`` keyed by request.
+def upsert_keyed(batch: DataFrame, table: str, key_columns: list[str], columns: list[str]) -> None:
+    """Upsert ``batch`` into the (prefix, year)-partitioned Parquet ``table`` keyed by ``key_columns``:
+    per key, the row with the latest (requested_at, response_id) wins.
 
-    A request's row is replaced only by a reply with a later ``requested_at`` (ties to the
-    larger ``response_id``); merging the same rows again changes nothing.
+    Only the (prefix, year) partitions present in ``batch`` are read and rewritten (dynamic partition
+    overwrite). Merging is idempotent: upserting the same rows again leaves the table unchanged, so a
+    replayed micro-batch or a rerun is harmless.
     """
-    both = current.unionByName(incoming)
+    spark = batch.sparkSession
+    incoming = batch.select(*columns)
+    if path_exists(spark, table):
+        touched = incoming.select("prefix", "year").distinct()
+        current = spark.read.parquet(table).join(touched, ["prefix", "year"], "left_semi").select(*columns)
+        both = current.unionByName(incoming)
+    else:
+        both = incoming
     pick = F.struct("requested_at", "response_id")
-    chosen = F.struct(*[c for c in current.columns if c not in REQUEST_KEY])
-    merged = both.groupBy(*REQUEST_KEY).agg(F.max_by(chosen, pick).alias("a"))
-    return merged.select(*REQUEST_KEY, "a.*").select(*current.columns)
+    rest = [c for c in columns if c not in key_columns]
+    merged = both.groupBy(*key_columns).agg(F.max_by(F.struct(*rest), pick).alias("_r")).select(*key_columns, "_r.*")
+    merged = materialize(merged.select(*columns))
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("prefix", "year").parquet(table)
+
+
+def path_exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
 
 
 def outcome_counts(status: DataFrame) -> DataFrame:

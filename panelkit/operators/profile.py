@@ -17,14 +17,6 @@ from panelkit.operators.decode import is_key
 SNAPSHOT = ["prefix", "year"]
 
 
-def coerce(cells: DataFrame) -> DataFrame:
-    """Measure cells with their parsed ``value`` and ``is_number``; key cells are left out."""
-    return cells.where(~is_key(F.col("variable"))).select(
-        "prefix", "year", "response_id", "row_no", "variable", "raw",
-        to_number(F.col("raw")).alias("value"), is_number(F.col("raw")).alias("is_number"),
-    )
-
-
 def cell_counts(cells: DataFrame) -> DataFrame:
     """Per (prefix, year, variable): cells, non-null cells and cells that are numbers."""
     return cells.groupBy(*SNAPSHOT, "variable").agg(
@@ -98,21 +90,6 @@ def snapshot_profile(cells: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_schema(decoded: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Every variable named by an accepted header of each snapshot, with ``lead_col_no``: its
-    1-based column in the snapshot's lead reply (null when that reply lacks it).
-
-    One aggregate over header entries; the result is as small as the snapshots' schemas and
-    answers every later question about presence, key completeness and column order.
-    """
-    refs = lead_replies(accepted)
-    entries = decoded.select(*SNAPSHOT, "response_id", F.inline("entries")).join(refs, SNAPSHOT)
-    in_ref = F.col("response_id") == F.col("lead_response_id")
-    return entries.groupBy(*SNAPSHOT, "variable").agg(
-        F.min(F.when(in_ref, F.col("col_no"))).alias("lead_col_no")
-    )
-
-
 def snapshot_variables(schema: DataFrame) -> DataFrame:
     """Distinct variables named by any accepted header of each snapshot."""
     return schema.select(*SNAPSHOT, "variable")

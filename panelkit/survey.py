@@ -63,10 +63,6 @@ class Survey:
     def cells(self) -> DataFrame:
         return decode.cells(self.rows)
 
-    @cached_property
-    def headers(self) -> DataFrame:
-        return decode.header_table(self.decoded)
-
     @cached_property
     def snapshot_profile(self) -> DataFrame:
         """Types, cell counts and lead-reply column of every snapshot variable, in one pass."""
