@@ -410,7 +410,7 @@ def _published(spark: SparkSession, folder: str, root: str | None):
     plan = _plan(s)
     measures = publish_plan.panel_measures(plan)
     root = root or scratch_folder(spark, "panels")
-    publish_plan.publish(spark, plan.long(), measures, root)
+    publish_plan.publish(spark, plan.panel_rows(), measures, root)
     return root, measures, plan
 
 
@@ -435,7 +435,7 @@ def publish_panels(spark: SparkSession, folder: str, root: str | None = None) ->
 def panel_wide_export(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """One prefix's panel in its wide form: a double column per anchor measure, keys, year."""
     plan = _plan(_panel_survey(spark, folder, [prefix]))
-    return panel.wide_panel(plan.long().where(F.col("prefix") == prefix), panel.panel_measure_list(plan, prefix))
+    return writers.wide_rows(plan.panel_rows(), panel.panel_measure_list(plan, prefix), ["GEO_ID", "NAME", "state", "county"])
 
 
 def backfill_and_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -460,7 +460,7 @@ def yearly_refresh(spark: SparkSession, folder: str, cutoff: str = "2025-12-15 0
     before = Survey(spark, folder, everything.replies.where(F.col("requested_at") < t), materialized=True)
     root = root or scratch_folder(spark, "refresh")
     plan_before = _plan(before)
-    publish_plan.publish(spark, plan_before.long(), publish_plan.panel_measures(plan_before), root)
+    publish_plan.publish(spark, plan_before.panel_rows(), publish_plan.panel_measures(plan_before), root)
     flags = publish_plan.refresh(spark, before, everything, root)
     plan = _plan(everything)
     summary = publish_plan.panel_summary(plan.long(), plan.anchor_measures())

@@ -169,3 +169,17 @@ def test_backfill_plan_bounds(spark):
     assert collect.backfill_requests(groups, 2008).count() == 0
     plan = collect.backfill_requests(groups, 2011).collect()
     assert [(r.group_code, r.year, r.prefix) for r in plan] == [("G1", y, "ds_one_G1") for y in (2009, 2010, 2011)]
+
+
+def test_wide_projection_equals_pivot_of_long(spark, data_dir):
+    from panelkit.sinks import writers
+
+    s = Survey(spark, f"{data_dir}/sf0.001", materialized=True)
+    plan = s.panel_plan()
+    prefix = "pnl5_profile_HP02"
+    measures = panel.panel_measure_list(plan, prefix)
+    rows = plan.panel_rows().where(F.col("prefix") == prefix)
+    projected = writers.wide_rows(rows, measures, KEYS)
+    pivoted = panel.wide_panel(plan.long().where(F.col("prefix") == prefix), measures)
+    assert projected.columns == pivoted.columns
+    assert sorted(map(tuple, projected.collect()), key=repr) == sorted(map(tuple, pivoted.collect()), key=repr)
