@@ -71,8 +71,7 @@ def _offer(windows: Windows, parts: int, kind: type, above: bool) -> Callable:
         for settled, own, what, mark in ((True, keys[shared], hashes[shared], shared[shared]), (False, low, hashes[starts], marks)):
             by_key = np.argsort(own, kind="stable")
             own, what, mark = own[by_key], what[by_key], mark[by_key]
-            spread = mix(own.astype(np.uint64)) if settled else what
-            part = ((spread >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+            part = _by_key(own, parts) if settled else ((what >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
             yield from _pack(part, settled, own, what.astype(kind), mark)
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,46 +90,63 @@ def _offer(windows: Windows, parts: int, kind: type, above: bool) -> Callable:
     return offer
 
 
-def _match(kind: type, above: bool) -> Callable[[pa.Table], pa.Table]:
-    """Group side of the exchange: each document's hashes that other documents have too (``above``:
-    documents with smaller keys)."""
+def _by_key(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part that gathers a document's answers."""
+    return ((mix(keys.astype(np.uint64)) >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+
+
+def _unpack(row: dict, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.repeat(np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.int32))
+    return keys, np.frombuffer(row["hashes"], kind)
+
+
+def _match(parts: int, kind: type, above: bool) -> Callable[[pa.Table], pa.Table]:
+    """Group side of the exchange: hashes that other documents have too (``above``: documents with
+    smaller keys), packed for the parts that gather them by document."""
 
     def match(table: pa.Table) -> pa.Table:
-        found, open_ = [], []
-        for row in table.select(["settled", "keys", "counts", "hashes", "marks"]).to_pylist():
-            keys = np.repeat(np.frombuffer(row["keys"], np.int64), np.frombuffer(row["counts"], np.int32))
-            hashes = np.frombuffer(row["hashes"], kind)
-            if row["settled"]:
-                found.append((keys, hashes))
-            else:
-                open_.append((keys, hashes, np.unpackbits(np.frombuffer(row["marks"], np.uint8), count=len(keys))))
-        if open_:
-            keys, hashes, marks = map(np.concatenate, zip(*open_))
-            order = np.argsort(hashes, kind="stable")
+        known = table.column("settled").to_numpy()
+        answers = [table.filter(pa.array(known))]
+        rows = table.filter(pa.array(~known)).to_pylist()
+        if rows:
+            keys, hashes = map(np.concatenate, zip(*(_unpack(row, kind) for row in rows)))
+            marks = np.concatenate([np.unpackbits(np.frombuffer(r["marks"], np.uint8), count=len(r["hashes"]) // kind().nbytes) for r in rows])
+            order = np.lexsort((keys, hashes))
             keys, hashes, marks = keys[order], hashes[order], marks[order]
             starts = _runs(hashes)
             sizes = np.diff(np.append(starts, len(hashes)))
-            low = np.minimum.reduceat(keys, starts)
             if above:
-                hit = keys != np.repeat(low, sizes)
+                hit = keys != np.repeat(keys[starts], sizes)
             else:
                 hit = np.repeat((sizes > 1) & (np.maximum.reduceat(marks, starts) > 0), sizes)
-            found.append((keys[hit], hashes[hit]))
-        keys, hashes = map(np.concatenate, zip(*found))
+            keys, hashes = keys[hit], hashes[hit]
+            order = np.argsort(keys, kind="stable")
+            keys, hashes = keys[order], hashes[order]
+            answers += [pa.Table.from_batches([b]).cast(table.schema) for b in _pack(_by_key(keys, parts), True, keys, hashes, np.ones(len(keys), dtype=bool))]
+        return pa.concat_tables(answers)
+
+    return match
+
+
+def _gather(kind: type) -> Callable[[pa.Table], pa.Table]:
+    """One row per document with all its shared hashes."""
+
+    def gather(table: pa.Table) -> pa.Table:
+        keys, hashes = map(np.concatenate, zip(*(_unpack(row, kind) for row in table.to_pylist())))
         order = np.argsort(keys, kind="stable")
         keys, hashes = keys[order], hashes[order]
         cuts = [*_runs(keys).tolist(), len(keys)]
         lists = [hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
         return pa.table({"key": pa.array(keys[cuts[:-1]], pa.int64()), "found": pa.array(lists, pa.binary())})
 
-    return match
+    return gather
 
 
 def _exchange(rows: DataFrame, windows: Windows, parts: int, kind: type, above: bool) -> DataFrame:
-    """Per document (``key``), the window hashes it shares, as ``found``: a list of packed arrays."""
+    """Per document (``key``), the window hashes it shares, as the packed array ``found``."""
     offers = rows.mapInArrow(_offer(windows, parts, kind, above), _PACKED)
-    hits = offers.groupBy("part").applyInArrow(_match(kind, above), "key long, found binary")
-    return hits.groupBy("key").agg(F.collect_list("found").alias("found"))
+    answers = offers.groupBy("part").applyInArrow(_match(parts, kind, above), _PACKED)
+    return answers.groupBy("part").applyInArrow(_gather(kind), "key long, found binary")
 
 
 def _probes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,10 +157,6 @@ def _probes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, rows, (starts - words.bounds[rows]) % BLOCK == 0
 
 
-def _joined(found: list[bytes] | None, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(found or ()), kind)
-
-
 def _extended(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The 50-word windows that hold a marked place."""
     words = hash_words(batch.column("text"))
@@ -153,7 +165,7 @@ def _extended(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     cuts = np.searchsorted(at, words.bounds)
     for i, found in enumerate(batch.column("found").to_pylist()):
         a, b = cuts[i], cuts[i + 1]
-        marked[at[a:b] + 1] = np.isin(blocks[a:b].astype(np.uint32), _joined(found, np.uint32))
+        marked[at[a:b] + 1] = np.isin(blocks[a:b].astype(np.uint32), np.frombuffer(found or b"", np.uint32))
     marked = np.cumsum(marked)
     hashes, starts = words.windows(WINDOW)
     near = marked[starts + WINDOW - BLOCK + 1] > marked[starts]
@@ -171,7 +183,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Splitting bytes separates words at exactly the blanks that hashing uses.
             own = (text or "").encode().split()
             if found:
-                hit = np.isin(hashes[cuts[i] : cuts[i + 1]], _joined(found, np.uint64))
+                hit = np.isin(hashes[cuts[i] : cuts[i + 1]], np.frombuffer(found, np.uint64))
                 edges = np.zeros(len(own) + 1, dtype=np.int64)
                 edges[: len(hit)] += hit
                 edges[WINDOW : WINDOW + len(hit)] -= hit
@@ -197,8 +209,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // GROUP_BYTES
-    keyed = rows.where("key is not null")
-    marked = _exchange(keyed, _probes, parts, np.uint32, above=False)
-    repeats = _exchange(rows.join(marked, "key"), _extended, 1 + parts // 4, np.uint64, above=True)
+    marked = _exchange(rows.where("key is not null"), _probes, parts, np.uint32, above=False)
+    # Both joins keep all documents, so that Spark shuffles the texts once and reuses them.
+    repeats = _exchange(rows.join(marked, "key", "left"), _extended, 1 + parts // 4, np.uint64, above=True)
     out = rows.join(repeats, "key", "left").mapInArrow(_cut, "key long, text string, n_words long, n_removed long")
     return out.withColumnRenamed("key", key)
