@@ -16,21 +16,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour. The edge set shrinks to one star per component in a number of steps that grows with the
     logarithm of the graph, also for long chains, and no node's neighbours are ever gathered.
     """
-    edges = materialize(edges.select("a", "b").where("a <> b").distinct())
-    before = None
-    while True:
+    edges = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not _are_stars(edges):
         both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         stars = _hand_over(both, larger=True)
         down = stars.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        edges = materialize(_hand_over(down, larger=False))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    stars = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+        edges = materialize(_hand_over(down, larger=False).distinct())
+    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return stars.unionAll(stars.select(F.col("root").alias("node"), "root").distinct())
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every ``a`` has one edge and no ``b`` is an ``a``."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(2).alias("n")).unionAll(edges.select(F.col("b"), F.lit(1)).distinct())
+    return ends.groupBy("node").agg(F.sum("n").alias("n")).where("n > 2").isEmpty()
+
+
 def _hand_over(edges: DataFrame, larger: bool) -> DataFrame:
     """Link neighbours of every node ``a`` to the smallest node among ``a`` and its neighbours: the
     neighbours above ``a`` when ``larger``, otherwise all of them and ``a`` itself."""
@@ -40,4 +41,4 @@ def _hand_over(edges: DataFrame, larger: bool) -> DataFrame:
         out = linked.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
         out = linked.select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(least.select("a", F.col("low").alias("b")))
-    return out.where("a <> b").distinct()
+    return out.where("a <> b")

@@ -8,9 +8,9 @@ than the last component to fill are never drawn, so a signature costs little mor
 shingle.
 
 Signatures are cut into bands, and texts that agree in a band share a bucket. Instead of comparing all
-pairs of a bucket, each round compares its members with one pivot, by exact multiset overlap, and joins
-what is similar into classes. Later rounds take another pivot and look only at members that are still
-apart from it; they end when a round finds no link. Copies of one text are folded into one before all this.
+pairs of a bucket, its members are compared with its first member, by exact multiset overlap, and what is
+similar forms classes. Members still apart are then compared with the last member and with one drawn at
+random, another one in each of the buckets that two texts share. Copies of one text are folded into one before all this.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -173,25 +173,27 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     def verified(pairs: DataFrame) -> DataFrame:
         left = near.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
         right = near.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
-        sides = pairs.join(left, "a").join(right, "b")
+        # The pivots' texts come first: many pairs share a pivot, so the comparison itself runs where
+        # the members' texts are, spread evenly.
+        sides = pairs.join(right, "b").join(left, "a")
         return sides.where(_similarity("text_a", "text_b") >= least).select("a", "b")
 
-    links, roots, turn = None, None, 0
-    while True:
-        placed = filed.withColumn("root", F.col("key")) if roots is None else filed.join(roots, filed["key"] == roots["node"], "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
-        order = F.col("key") if roots is None else F.xxhash64(F.lit(turn), "bucket", "key")
-        pivots = placed.groupBy("bucket").agg(F.min_by(F.struct("key", "root"), order).alias("pivot"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        pairs = placed.join(pivots.select("bucket", "pivot"), "bucket").where("root <> pivot.root").select(F.col("key").alias("a"), F.col("pivot.key").alias("b")).distinct()
-        found = materialize(verified(pairs))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionAll(found)
-        roots = materialize(connected_components(links))
-        turn += 1
-
-    if roots is None:
-        classes = members.select("key", F.col("first").alias("class_id"))
-    else:
-        classes = members.join(roots, members["first"] == roots["node"], "left").select("key", F.coalesce("root", "first").alias("class_id"))
+    def compared(placed: DataFrame, *pivots: Column) -> DataFrame:
+        """Links between each member of a bucket (``key``, with its class ``root`` so far) and the
+        bucket's ``pivots``, where both are still in different classes."""
+        apart = placed.groupBy("bucket").agg(F.array_distinct(F.array(*pivots)).alias("pivots"), F.min("root").alias("low"), F.max("root").alias("high"))
+        chosen = apart.where("low <> high").select("bucket", F.explode("pivots").alias("pivot"))
+        pairs = placed.join(chosen, "bucket").where("root <> pivot.root")
+        return materialize(verified(pairs.select(F.greatest("key", "pivot.key").alias("a"), F.least("key", "pivot.key").alias("b")).distinct()))
+
+    member = F.struct("key", "root")
+    links = compared(filed.withColumn("root", F.col("key")), F.min(member))
+    roots = materialize(connected_components(links))
+    placed = filed.join(roots, filed["key"] == roots["node"], "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
+    more = compared(placed, F.max(member), F.min_by(member, F.xxhash64("bucket", "key")))
+    if not more.isEmpty():
+        roots = connected_components(links.unionAll(more))
+
+    classes = members.join(roots, members["first"] == roots["node"], "left").select("key", F.coalesce("root", "first").alias("class_id"))
     nameless = texts.where("key is null").select("key", F.col("key").alias("class_id"))
     return classes.unionAll(nameless).withColumnRenamed("key", key)
