@@ -20,6 +20,8 @@ from panelkit.llm.wordhash import text_chunks
 
 # Features are hashed to this many bits before the best are chosen.
 BITS = 20
+# Standard deviations from the average label that a chosen feature must show; less is chance.
+SURPRISE = 3.0
 
 
 @dataclass
@@ -138,7 +140,7 @@ def fit_classifier(texts: list[str | None], labels: np.ndarray, extract: Extract
     share = labels.mean() if len(labels) else 0.5
     surprise = np.abs(positive - share * present) / np.sqrt(share * (1 - share) * present + 0.5)
     chosen = np.argsort(-surprise, kind="stable")[:keep]
-    chosen = np.sort(chosen[surprise[chosen] > 0])
+    chosen = np.sort(chosen[surprise[chosen] > SURPRISE])
     model = TextClassifier(extract, chosen, FactorisationMachine(max(1, len(chosen)), rank))
     if len(labels):
         rows = [model.features(part) for part in parts]
