@@ -24,8 +24,16 @@ HEADER_OF_STRINGS = rf"^\s*+\[\s*+\[\s*+(?:{_STR}\s*+(?:,\s*+{_STR}\s*+)*+)?\]"
 
 
 def parse_payload(body: Column) -> Column:
-    """``array<array<string>>`` of the body, or null when it is not an array of arrays."""
-    return F.from_json(body, PAYLOAD_TYPE, _JSON_OPTIONS)
+    """``array<array<string>>`` of the body, or null when it is not an array of arrays.
+
+    The parser stops at the end of the first value, so the body is read as one field of an object; only
+    when the field after it is reached was there nothing else in the body."""
+    whole = F.from_json(_enclosed(body), f"body {PAYLOAD_TYPE}, complete int", _JSON_OPTIONS)
+    return F.when(whole["complete"] == 1, whole["body"])
+
+
+def _enclosed(body: Column) -> Column:
+    return F.concat(F.lit('{"body":'), body, F.lit(',"complete":1}'))
 
 
 def failure_reason(status: Column, body: Column, doc: Column) -> Column:
@@ -35,7 +43,7 @@ def failure_reason(status: Column, body: Column, doc: Column) -> Column:
     header_only (an array of at most one element) and bad_element (an element that is not an
     array, or a header cell that is not a string).
     """
-    variant = F.try_parse_json(body)
+    variant = F.when(F.try_parse_json(_enclosed(body)).isNotNull(), F.try_parse_json(body))
     shape = F.schema_of_variant(variant)
     n_elements = F.array_size(F.try_variant_get(variant, "$", "array<variant>"))
     undecodable = (

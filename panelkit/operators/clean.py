@@ -81,21 +81,23 @@ def keep_numeric_by_type(types: DataFrame, schema: DataFrame) -> DataFrame:
 def project_measures(rows: DataFrame, measures: DataFrame, on: list[str], keep: list[str]) -> DataFrame:
     """Long cells of ``rows`` on the wanted ``measures`` (``on`` columns plus ``variable``).
 
-    One pass: each row emits its own cells plus a null cell for every wanted measure its reply's
-    header lacks (``array_except`` against the small per-``on`` list of wanted names), and a
-    broadcast hash join on (``on``, variable) keeps the wanted ones.
+    Where each wanted measure stands is found once per distinct header, a table as small as the
+    number of snapshot layouts. Rows then emit just the wanted cells by position (null for a measure
+    their header lacks), so no cell is shuffled or joined.
     """
     wanted = measures.select(*on, "variable")
-    lists = wanted.groupBy(*on).agg(F.collect_set("variable").alias("_want"))
-    names = F.transform("entries", lambda e: e["variable"])
-    own = F.transform(
-        "entries", lambda e: F.struct(e["variable"].alias("variable"), F.get(F.col("cells"), e["pos"]).alias("raw"))
+    layout = F.xxhash64("entries").alias("_layout")
+    layouts = rows.groupBy(*on, layout).agg(F.first("entries").alias("entries"))
+    places = layouts.select(*on, "_layout", F.inline(F.transform("entries", lambda e: F.struct(e["variable"].alias("variable"), e["pos"].alias("pos")))))
+    picked = (
+        layouts.select(*on, "_layout")
+        .join(wanted, on)
+        .join(places, [*on, "_layout", "variable"], "left")
+        .groupBy(*on, "_layout")
+        .agg(F.collect_list(F.struct("variable", "pos")).alias("_picked"))
     )
-    missing = F.transform(
-        F.array_except("_want", names), lambda m: F.struct(m.alias("variable"), F.lit(None).cast("string").alias("raw"))
-    )
-    generated = rows.join(lists, on).select(*ROW, *keep, F.inline(F.concat(own, missing)))
-    return generated.join(wanted, [*on, "variable"])
+    cells = F.transform("_picked", lambda p: F.struct(p["variable"].alias("variable"), F.get(F.col("cells"), p["pos"]).alias("raw")))
+    return rows.withColumn("_layout", layout).join(picked, [*on, "_layout"]).select(*ROW, *keep, F.inline(cells))
 
 
 def clean_anchor_snapshot(rows: DataFrame, retained: DataFrame) -> DataFrame:

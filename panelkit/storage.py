@@ -7,6 +7,7 @@ session, as in tests) does the library choose a local folder itself.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -18,7 +19,8 @@ ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local folder only when none is configured."""
+    """The session's checkpoint folder. A local session without one gets a fresh local folder; on a
+    cluster, where executors would each write to their own disk, that is an error."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -26,6 +28,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="panelkit-checkpoints-"))
     return sc.getCheckpointDir()
