@@ -7,10 +7,15 @@ texts agree in a component with a probability equal to their weighted Jaccard si
 than the last component to fill are never drawn, so a signature costs little more than one draw per
 shingle.
 
-Signatures are cut into bands, and texts that agree in a band share a bucket. Instead of comparing all
-pairs of a bucket, its members are compared with its first member, by exact multiset overlap, and what is
-similar forms classes. Members still apart are then compared with the last member and with one drawn at
-random, another one in each of the buckets that two texts share. Copies of one text are folded into one before all this.
+Signatures are cut into bands, and texts that agree in a band share a bucket. Every member of a bucket is
+first compared with the bucket's first member, and what is similar forms classes. Members still apart meet
+two more, another two in each of the buckets that they share. Last, all members outside a bucket's largest
+class are compared with every member of another class, so no pair of a bucket stays open, yet a large group
+of near copies costs a few comparisons each. Copies of one text are folded into one before all this.
+
+Most pairs are ruled out before their texts are fetched: by their whole signatures, a byte per component, and
+by the number of shingles in each of 512 groups, which bounds the overlap from above. Exact multiset overlap
+decides the rest.
 """
 
 from __future__ import annotations
@@ -20,9 +25,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, LongType
 
 from panelkit.llm.components import connected_components
 from panelkit.llm.wordhash import Words, hash_words, mix, seeds, text_chunks
@@ -32,6 +37,10 @@ SHINGLE = 5
 BANDS = 20
 BAND_ROWS = 4
 SIGNATURE = BANDS * BAND_ROWS
+# Pairs whose signatures agree in fewer components than expected by this many standard deviations are not
+# compared; about three in a million pairs at the similarity asked for fall below.
+DEVIATIONS = 4.5
+GROUPS = 512
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LEVELS = seeds(64, 13)
 
@@ -113,6 +122,12 @@ def band_keys(signatures: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketches(signatures: np.ndarray) -> pa.Array:
+    """Signatures with one byte per component."""
+    parts = mix(signatures.view(np.uint64) >> np.uint64(20)).astype(np.uint8)
+    return pa.array([row.tobytes() for row in parts], pa.binary())
+
+
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_chunks(batches, "text"):
         for start in range(0, batch.num_rows, 1024):
@@ -120,26 +135,40 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, owners = shingles(hash_words(part.column("text"), folded=True))
             if len(hashes):
                 rows = np.unique(owners)
-                keys = band_keys(bag_min_hash(hashes, owners, part.num_rows)[rows])
+                signatures = bag_min_hash(hashes, owners, part.num_rows)[rows]
+                keys = band_keys(signatures)
                 lists = pa.ListArray.from_arrays(np.arange(0, len(rows) * BANDS + 1, BANDS, dtype=np.int32), keys.ravel())
-                yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(rows)), lists], ["key", "bands"])
+                yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(rows)), lists, sketches(signatures)], ["key", "bands", "sketch"])
+
+
+def _with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``counts``: how many shingles each group has, two bytes each; null where that is too few."""
+    for batch in text_chunks(batches, "text"):
+        for start in range(0, batch.num_rows, 1024):
+            part = batch.slice(start, 1024)
+            hashes, owners = shingles(hash_words(part.column("text"), folded=True))
+            groups = owners * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64)
+            counts = np.bincount(groups, minlength=part.num_rows * GROUPS).reshape(-1, GROUPS)
+            packed = [row.astype(np.uint16).tobytes() if row.max() < 1 << 16 else None for row in counts]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(packed, pa.binary())], ["key", "text", "counts"])
 
 
 def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the shingle multisets of two columns of texts, row by row."""
-    sides = []
-    for texts in (left, right):
-        hashes, owners = shingles(hash_words(texts, folded=True))
-        cuts = np.searchsorted(owners, np.arange(len(texts) + 1))
-        sides.append((hashes, cuts))
+    # A text that is in many pairs is hashed once.
+    texts = pa.concat_arrays([left, right]).dictionary_encode()
+    hashes, owners = shingles(hash_words(texts.dictionary, folded=True))
+    cuts = np.searchsorted(owners, np.arange(len(texts.dictionary) + 1))
+    bags = [np.unique(hashes[a:b], return_counts=True) for a, b in zip(cuts, cuts[1:])]
+    sizes = np.diff(cuts)
+    places = texts.indices.to_numpy()
     out = np.zeros(len(left))
-    for i in range(len(left)):
-        a, b = (hashes[cuts[i] : cuts[i + 1]] for hashes, cuts in sides)
-        if len(a) and len(b):
-            (x, n), (y, m) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
+    for i, (a, b) in enumerate(zip(places[: len(left)], places[len(left) :])):
+        if sizes[a] and sizes[b]:
+            (x, n), (y, m) = bags[a], bags[b]
             _, at, of = np.intersect1d(x, y, assume_unique=True, return_indices=True)
             shared = np.minimum(n[at], m[of]).sum()
-            out[i] = shared / (len(a) + len(b) - shared)
+            out[i] = shared / (sizes[a] + sizes[b] - shared)
     return out
 
 
@@ -149,6 +178,24 @@ def _similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series(np.concatenate(parts) if parts else [], dtype=float)
 
 
+@F.pandas_udf(LongType())
+def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
+    a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, SIGNATURE) for side in (left, right))
+    return pd.Series((a == b).sum(axis=1))
+
+
+@F.pandas_udf(DoubleType())
+def _most_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
+    """The highest similarity that texts with these shingle counts can have; 1 where counts are missing."""
+    out = np.ones(len(left))
+    known = np.flatnonzero(left.notna() & right.notna())
+    for rows in np.array_split(known, len(known) // 1024 + 1):
+        a, b = (np.frombuffer(b"".join(side.iloc[rows]), np.uint16).reshape(-1, GROUPS) for side in (left, right))
+        shared = np.minimum(a, b).sum(axis=1, dtype=np.int64)
+        out[rows] = shared / np.maximum(a.sum(axis=1, dtype=np.int64) + b.sum(axis=1, dtype=np.int64) - shared, 1)
+    return pd.Series(out)
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
     """Each document's class: columns ``key`` and ``class_id``, the smallest key of its class.
 
@@ -164,35 +211,55 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     distinct = members.select(F.col("first").alias("key")).distinct()
 
     kind = texts.schema["key"].dataType.simpleString()
-    bands = texts.where("key is not null").mapInArrow(_bands, f"key {kind}, bands array<long>")
-    filed = materialize(bands.join(distinct, "key", "left_semi").select("key", F.explode("bands").alias("bucket")).distinct())
+    signed = texts.where("key is not null").mapInArrow(_bands, f"key {kind}, bands array<long>, sketch binary")
+    signed = materialize(signed.join(distinct, "key", "left_semi"))
+    filed = signed.select("key", "sketch", F.explode("bands").alias("bucket"))
     shared = filed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     filed = materialize(filed.join(shared, "bucket"))
-    near = materialize(texts.join(filed.select("key").distinct(), "key"))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        left = near.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
-        right = near.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
-        # The pivots' texts come first: many pairs share a pivot, so the comparison itself runs where
-        # the members' texts are, spread evenly.
-        sides = pairs.join(right, "b").join(left, "a")
-        return sides.where(_similarity("text_a", "text_b") >= least).select("a", "b")
-
-    def compared(placed: DataFrame, *pivots: Column) -> DataFrame:
-        """Links between each member of a bucket (``key``, with its class ``root`` so far) and the
-        bucket's ``pivots``, where both are still in different classes."""
-        apart = placed.groupBy("bucket").agg(F.array_distinct(F.array(*pivots)).alias("pivots"), F.min("root").alias("low"), F.max("root").alias("high"))
-        chosen = apart.where("low <> high").select("bucket", F.explode("pivots").alias("pivot"))
-        pairs = placed.join(chosen, "bucket").where("root <> pivot.root")
-        return materialize(verified(pairs.select(F.greatest("key", "pivot.key").alias("a"), F.least("key", "pivot.key").alias("b")).distinct()))
-
-    member = F.struct("key", "root")
-    links = compared(filed.withColumn("root", F.col("key")), F.min(member))
+    near = texts.join(filed.select("key").distinct(), "key").mapInArrow(_with_counts, f"key {kind}, text string, counts binary")
+    near = materialize(near)
+    agreeing = SIGNATURE * least - DEVIATIONS * (SIGNATURE * least * (1 - least)) ** 0.5
+
+    def with_both(pairs: DataFrame, column: str) -> DataFrame:
+        """Pairs with ``column`` of both texts. The smaller keys' come first: many pairs share one, so what
+        follows runs where the other texts are, spread evenly."""
+        for side in ("b", "a"):
+            pairs = pairs.join(near.select(F.col("key").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+        return pairs
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        """Those of the ``pairs`` (structs ``left`` and ``right`` of key and sketch) that are similar."""
+        likely = pairs.where(_agreement("left.sketch", "right.sketch") >= agreeing)
+        likely = materialize(likely.select(F.greatest("left.key", "right.key").alias("a"), F.least("left.key", "right.key").alias("b")).distinct())
+        likely = materialize(with_both(likely, "counts").where(_most_similarity("counts_a", "counts_b") >= least).select("a", "b").distinct())
+        return materialize(with_both(likely, "text").where(_similarity("text_a", "text_b") >= least).select("a", "b"))
+
+    member = F.struct("key", "sketch")
+    firsts = filed.groupBy("bucket").agg(F.min(member).alias("left"))
+    links = similar(filed.select("bucket", member.alias("right")).join(firsts, "bucket").where("left.key <> right.key"))
     roots = materialize(connected_components(links))
-    placed = filed.join(roots, filed["key"] == roots["node"], "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
-    more = compared(placed, F.max(member), F.min_by(member, F.xxhash64("bucket", "key")))
-    if not more.isEmpty():
-        roots = connected_components(links.unionAll(more))
+
+    def placed() -> DataFrame:
+        """Members (``right``) of the buckets that hold several classes, with their class and the largest one."""
+        rows = filed.join(roots, filed["key"] == roots["node"], "left").select("bucket", member.alias("right"), F.coalesce("root", "key").alias("root"))
+        held = rows.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+        held = held.groupBy("bucket").agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("classes"))
+        return materialize(rows.join(held.where("classes > 1").drop("classes"), "bucket"))
+
+    def joined(found: DataFrame) -> DataFrame:
+        """Classes after more links were found."""
+        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        return materialize(connected_components(known.unionAll(found)))
+
+    rows = placed()
+    pivot = F.struct("right", "root")
+    pivots = rows.groupBy("bucket").agg(F.array(F.max(pivot), F.min_by(pivot, F.xxhash64("bucket", "right.key"))).alias("pivots"))
+    pivots = pivots.select("bucket", F.explode("pivots").alias("pivot")).select("bucket", F.col("pivot.right").alias("left"), F.col("pivot.root").alias("left_root"))
+    roots = joined(similar(rows.join(pivots, "bucket").where("root <> left_root")))
+
+    rows = placed()
+    outside = rows.where("root <> largest").select("bucket", F.col("right").alias("left"), F.col("root").alias("left_root"))
+    roots = joined(similar(rows.join(outside, "bucket").where("root <> left_root and (root = largest or left.key < right.key)")))
 
     classes = members.join(roots, members["first"] == roots["node"], "left").select("key", F.coalesce("root", "first").alias("class_id"))
     nameless = texts.where("key is null").select("key", F.col("key").alias("class_id"))

@@ -118,6 +118,27 @@ def test_near_duplicates(docs, texts, empty):
     assert near_dedup.near_duplicate_classes(empty).count() == 0
 
 
+def test_no_link_inside_a_large_group_is_lost(spark):
+    rng = random.Random(11)
+    base = prose(rng, 120).split()
+    made = []
+    for _ in range(90):  # made-up copies, most of them just above or below the wanted similarity
+        words = list(base)
+        for at in rng.sample(range(120), rng.randint(1, 5)):
+            words[at] = prose(rng, 1) + "x"
+        made.append(" ".join(words))
+    bags = [Counter(zip(*(t.split()[i:] for i in range(5)))) for t in made]
+    root = list(range(len(made)))
+    for a in range(len(made)):
+        for b in range(a):
+            if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total():
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    df = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(df).collect()}
+    assert 1 < len(set(root)) < len(made) and found == dict(enumerate(root))
+
+
 def test_repeated_passages_match_brute_force(docs, texts, empty):
     first = {}
     for i, text in enumerate(texts):
