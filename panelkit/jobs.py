@@ -41,7 +41,8 @@ def latest_response_upsert(spark: SparkSession, folder: str, table: str | None =
     accepted = Survey(spark, folder).accepted
     columns = [*landing.latest_response_table(accepted).columns, "prefix"]
     landing.upsert_keyed(accepted.select(*columns), table, [*REQUEST_KEY, "prefix"], columns)
-    return spark.read.parquet(table).select(*columns[:-1])
+    # A table without a usable reply has no file that could tell its schema.
+    return spark.read.schema(accepted.select(*columns).schema).parquet(table).select(*columns[:-1])
 
 
 def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -192,7 +192,7 @@ def upsert_keyed(batch: DataFrame, table: str, key_columns: list[str], columns:
     incoming = batch.select(*columns)
     if path_exists(spark, table):
         touched = incoming.select("prefix", "year").distinct()
-        current = spark.read.parquet(table).join(touched, ["prefix", "year"], "left_semi").select(*columns)
+        current = spark.read.schema(incoming.schema).parquet(table).join(touched, ["prefix", "year"], "left_semi").select(*columns)
         both = current.unionByName(incoming)
     else:
         both = incoming
