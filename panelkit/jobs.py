@@ -433,10 +433,13 @@ def publish_panels(spark: SparkSession, folder: str, root: str | None = None) ->
     return publish_plan.publish_report(spark, root, measures, sorted(measures))
 
 
-def panel_wide_export(spark: SparkSession, folder: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """One prefix's panel in its wide form: a double column per anchor measure, keys, year."""
-    plan = _plan(_panel_survey(spark, folder, [prefix]))
-    return writers.wide_rows(plan.panel_rows(), panel.panel_measure_list(plan, prefix), ["GEO_ID", "NAME", "state", "county"])
+def panel_wide_export(spark: SparkSession, folder: str, prefixes: list[str] | None = None) -> DataFrame:
+    """Every published panel (or only those of ``prefixes``) in its wide form: prefix, a double column
+    per anchor measure of any of them, keys, year. Measures that a panel lacks are null in its rows."""
+    plan = _plan(_panel_survey(spark, folder, prefixes))
+    measures = plan.anchor_measures()
+    columns = list(dict.fromkeys(m for own in publish_plan.panel_measures(plan).values() for m in own))
+    return writers.wide_rows_of_all(plan.panel_rows(), measures, columns, ["GEO_ID", "NAME", "state", "county"])
 
 
 def backfill_and_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
