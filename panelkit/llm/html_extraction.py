@@ -1,7 +1,8 @@
 """Main text of web pages, found by consensus among the pages of a host.
 
 Pages of one host share a template, so the element holding the article has the same place on all of
-them. Each page scores its containers by how much running text they hold; the scores are added up per
+them. Each page scores its ``article`` and ``main`` elements by how much running text they hold, or, if it
+has none that matter, names the smallest container of all its running text; the scores are added up per
 host and generalised path (tag names with classes, digits removed), and every page is then cut at its
 host's best path. A page without any of its host's best paths uses its own best container.
 """
@@ -12,6 +13,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from os.path import commonprefix
 
 import pandas as pd
 import pyarrow as pa
@@ -40,6 +42,8 @@ _FURNITURE = {
     "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "related", "replies",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+# Words from which on a block is running text rather than a stray line such as a copyright mark.
+_RUNNING = 8
 _CONTAINERS = {"article", "main", "section", "div", "td", "body", "html"}
 # Elements inside a line of text; all others end a block.
 _INLINE = {
@@ -75,18 +79,18 @@ class _Element:
         self.path = f"{parent.path}>{step}" if parent and tag in _CONTAINERS else parent.path if parent else step
 
 
-def text_blocks(page: str) -> Iterator[tuple[str, str, int]]:
-    """The page's blocks of text in order, as (container path, text, characters inside links), without
-    page furniture. White space is collapsed; empty blocks are left out."""
+def text_blocks(page: str) -> Iterator[tuple[str, str, int, bool]]:
+    """The page's blocks of text in order, as (container path, text, characters inside links, whether it is
+    a main heading), without page furniture. White space is collapsed; empty blocks are left out."""
     root = _Element("html", "", None)
     stack = [root]
     held: list[str] = []
     linked = 0
 
-    def flush() -> tuple[str, str, int] | None:
+    def flush() -> tuple[str, str, int, bool] | None:
         nonlocal linked
         text = " ".join(html.unescape("".join(held)).split())
-        out = (stack[-1].path, text, linked) if text and not stack[-1].skipped else None
+        out = (stack[-1].path, text, linked, any(e.tag == "h1" for e in stack[-4:])) if text and not stack[-1].skipped else None
         held.clear()
         linked = 0
         return out
@@ -125,22 +129,41 @@ def text_blocks(page: str) -> Iterator[tuple[str, str, int]]:
         yield block
 
 
-def container_scores(blocks: Iterable[tuple[str, str, int]]) -> dict[str, float]:
-    """Running text per container: a block counts fully for its own container and half for the next
-    one out; text inside links counts against it. ``article`` and ``main`` take what lies inside."""
+def container_scores(blocks: Iterable[tuple[str, str, int, bool]]) -> dict[str, float]:
+    """How well containers fit as the page's article. Text inside links counts against a block.
+
+    ``article`` and ``main`` take what lies inside; a block counts fully for its own container and half
+    for the next one out. Where they hold less than a third of the text, the article can be spread over
+    several containers, so only the smallest one around all running text and main headings scores.
+    """
     scores: dict[str, float] = defaultdict(float)
-    for path, text, linked in blocks:
+    every: list[list[str]] = []
+    running: list[list[str]] = []
+    headings: list[list[str]] = []
+    inside = outside = 0
+    for path, text, linked, heading in blocks:
         worth = max(0, len(text) - 2 * linked)
         steps = path.split(">")
+        every.append(steps)
+        if heading:
+            headings.append(steps)
+        elif worth and text.count(" ") + 1 >= _RUNNING:
+            running.append(steps)
         named = [i for i, step in enumerate(steps) if step.split(".")[0] in ("article", "main")]
         if named:
             steps = steps[: named[-1] + 1]
             worth *= 2
+            inside += worth
+        else:
+            outside += worth
         for share in (1.0, 0.5):
             if steps:
                 scores[">".join(steps)] += worth * share
                 steps = steps[:-1]
-    return scores
+    if inside and inside >= outside:
+        return scores
+    around = running + headings if running else every
+    return {">".join(commonprefix(around)): 1.0} if around else {}
 
 
 def main_text(page: str, paths: list[str]) -> str:
@@ -151,7 +174,7 @@ def main_text(page: str, paths: list[str]) -> str:
         if path is None:
             own = container_scores(blocks)
             path = min(own, key=lambda p: (-own[p], p), default="")
-        found = [text for at, text, _ in blocks if at == path or at.startswith(path + ">")]
+        found = [text for at, text, *_ in blocks if at == path or at.startswith(path + ">")]
         if found:
             return " ".join(found)
     return ""

@@ -179,6 +179,14 @@ def test_pages_follow_their_host(spark):
     assert found == {0: "Title Some & text more bold.", 1: found[0], 2: found[0], 3: "", 4: "plain"}
 
 
+def test_an_article_spread_over_containers_is_whole():
+    lead, text = "A lead that says in one sentence what this is about.", "Then comes the long body of the text. " * 30
+    page = f"<body><div class=menu>Home</div><div class=post><h1>Title</h1><div class=lead>{lead}</div><div class=body><p>{text}</div></div><div>(c) Us</div>"
+    (path,) = html_extraction.container_scores(html_extraction.text_blocks(page))
+    assert path == "html>body>div.post"
+    assert html_extraction.main_text(page, [path]) == f"Title {lead} {text.strip()}"
+
+
 def test_disguised_words_are_restored(spark):
     df = spark.createDataFrame([("the stupid idiot met a loser " * 50,), (None,)], "text string")
     restorer = Restorer(letter_counts(df))
