@@ -23,9 +23,10 @@ from pyspark.sql.types import StringType
 
 from panelkit.storage import materialize
 
-# A comment, a raw-text element with its content, or a tag; attribute values may hold '>'.
+# A comment, a self-closed drawing, a raw-text element with its content, or a tag; attribute values may hold '>'.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
     r"|<(script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)",
@@ -42,6 +43,10 @@ _FURNITURE = {
     "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "related", "replies",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+# Elements of the text itself: their ids are anchors made from headings, such as "related-work".
+_TEXT = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
+# The article's own header, which holds its title.
+_OWN_HEADER = re.compile(r"\b(?:article|entry|post|story)[-_]+header\b")
 # Words from which on a block is running text rather than a stray line such as a copyright mark.
 _RUNNING = 8
 _CONTAINERS = {"article", "main", "section", "div", "td", "body", "html"}
@@ -62,6 +67,21 @@ _CLOSES = {
 _BREAKS_SEARCH = _CONTAINERS | {"ul", "ol", "table", "dl"}
 
 
+def _names_furniture(tag: str, names: list[tuple[str, str]], within: bool) -> bool:
+    """Whether class, id or role mark page furniture. One listed word in a name is enough outside an
+    article; ``within`` one, where names also speak of its subject, the whole name must be listed."""
+    for kind, value in names:
+        if kind == "id" and (tag in _TEXT or (tag == "section" and within)):
+            continue
+        if kind == "class":
+            value = _OWN_HEADER.sub("", value)
+        whole = kind != "role" and (within or (kind == "id" and tag == "section"))
+        found = _FURNITURE.intersection(value.split() if whole else re.split(r"[^a-z]+", value))
+        if found - ({"header"} if within else set()):
+            return True
+    return False
+
+
 class _Element:
     __slots__ = ("tag", "path", "skipped", "inside")
 
@@ -69,11 +89,10 @@ class _Element:
         self.tag = tag
         names = [(k.lower(), (a or b or c).lower()) for k, a, b, c in _NAMES.findall(attributes)] if attributes else []
         classes = " ".join(v for k, v in names if k == "class").split()
-        words = {w for _, v in names for w in re.split(r"[^a-z]+", v)}
         within = bool(parent and ("article" in (parent.tag, *parent.inside)))
         self.inside = (*parent.inside, parent.tag) if parent else ()
         furniture = tag in _ASIDE or (tag == "header" and not within)
-        furniture = furniture or (tag not in ("html", "body", "article", "main") and bool(words & _FURNITURE))
+        furniture = furniture or (tag not in ("html", "body", "article", "main") and _names_furniture(tag, names, within))
         self.skipped = furniture or bool(parent and parent.skipped)
         step = ".".join([tag, *sorted({re.sub(r"\d+", "", c) for c in classes})])
         self.path = f"{parent.path}>{step}" if parent and tag in _CONTAINERS else parent.path if parent else step

@@ -187,6 +187,12 @@ def test_an_article_spread_over_containers_is_whole():
     assert html_extraction.main_text(page, [path]) == f"Title {lead} {text.strip()}"
 
 
+def test_names_inside_an_article_do_not_make_furniture():
+    inner = "<div class='article-header'><h1>Title</h1></div><svg class=i viewBox='0 0 1 1'/><h2 id='related-work'>Related</h2><section id='social-effects'><p>Effects.</p></section>"
+    for page in (f"<article>{inner}<div class='share'>Tell</div></article><svg><text>x</text></svg>", f"<div class=text>{inner}</div><div class='site-header'>Us</div>"):
+        assert html_extraction.main_text(page, []) == "Title Related Effects."
+
+
 def test_disguised_words_are_restored(spark):
     df = spark.createDataFrame([("the stupid idiot met a loser " * 50,), (None,)], "text string")
     restorer = Restorer(letter_counts(df))
