@@ -26,6 +26,8 @@ LOOK_ALIKES = {
 }
 # Costs in nats of reading a sign as a letter, skipping a sign, and skipping a repeated letter.
 READ, SKIP, UNREPEAT = 0.3, 4.0, 1.0
+# Cost of skipping an exclamation mark at the end of a word, where it is mostly punctuation.
+EXCLAIM = 1.0
 
 # Letter classes: 0 anything else, 1 to 26 the letters, 27 any part of a non-ASCII character.
 CLASSES = 28
@@ -38,7 +40,10 @@ _SIGNS = r"0-9@$!|+*("
 _DISGUISED = re.compile(
     rf"(?<!\S)[A-Za-z{_SIGNS}](?:[ ._*-][A-Za-z{_SIGNS}]){{3,}}(?![A-Za-z0-9])"
     rf"|(?<![^\s\"'(])[^\s\"']*(?:[{_SIGNS}][A-Za-z]|([A-Za-z])\1\1)[^\s\"']*"
+    # Signs only at the end: the last part of a compound, so that its other parts stay words.
+    rf"|(?<![\w@$!|+*])[\w@$!|+*]*[A-Za-z][0-9@$!|+*]+(?!\w)"
 )
+_ENDING = re.compile(r"[0-9@$!|+*]+(?=\W*\Z)")
 
 
 def letter_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
@@ -87,22 +92,36 @@ class Restorer:
 
 
 def _suspect(text: str) -> bool:
-    """Whether a sign stands before a letter, a letter three times in a row, or single characters do."""
+    """Whether a sign stands beside a letter, a letter three times in a row, or single characters do."""
     b = np.frombuffer(text.encode(), np.uint8)
     c = _CLASS[b]
     if len(b) < 3:
         return False
     letter = (c > 0) & (c < 27)
-    if (_SIGN[b[:-1]] & letter[1:]).any() or (letter[2:] & (b[2:] == b[1:-1]) & (b[2:] == b[:-2])).any():
+    if (_SIGN[b[:-1]] & letter[1:]).any() or (letter[:-1] & _SIGN[b[1:]]).any() or (letter[2:] & (b[2:] == b[1:-1]) & (b[2:] == b[:-2])).any():
         return True
     gap = np.isin(b, (32, 42, 45, 46, 95))
     return len(b) > 6 and bool((gap[1:-5] & ~gap[2:-4] & gap[3:-3] & ~gap[4:-2] & gap[5:-1]).any())
 
 
+def _skip_costs(word: str) -> list[float]:
+    """Cost of skipping each character. Three or more of one sign at the end are a single piece of junk."""
+    out = [SKIP] * len(word)
+    ending = _ENDING.search(word)
+    if ending:
+        for run in re.finditer(r"(.)\1*", ending[0]):
+            n = len(run[0])
+            price = EXCLAIM / n if run[1] == "!" else SKIP / n if n > 2 else SKIP
+            at = ending.start() + run.start()
+            out[at : at + n] = [price] * n
+    return out
+
+
 def _decode(word: str, costs: list) -> str:
     """Viterbi path through the lattice of ``word``; a state is the last two letter classes."""
     word = word.lower()
     spaced = bool(re.fullmatch(r"\S(?:[ ._*-]\S){3,}", word))
+    skips = _skip_costs(word)
     states: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
     for i, sign in enumerate(word):
         if spaced and i % 2:
@@ -112,7 +131,7 @@ def _decode(word: str, costs: list) -> str:
             if word[max(0, i - 1) : i] == sign and sign * 3 in word:
                 options.append(("", UNREPEAT))
         else:
-            options = [*((letter, READ) for letter in LOOK_ALIKES.get(sign, "")), ("", SKIP)]
+            options = [*((letter, READ) for letter in LOOK_ALIKES.get(sign, "")), ("", skips[i])]
         after: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (cost, path) in states.items():
             for letter, price in options:

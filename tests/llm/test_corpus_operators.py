@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -199,6 +200,12 @@ def test_disguised_words_are_restored(spark):
     assert [restorer.word(w) for w in ("1d1ot", "i d i o t", "stuuuupid", "l0$er")] == ["idiot", "idiot", "stupid", "loser"]
 
 
+def test_words_disguised_at_their_end_are_restored(spark):
+    df = spark.createDataFrame([("the stupid idiot is a pain in the ass and a fool as all that " * 50,)], "text string")
+    restored = Restorer(letter_counts(df)).texts(pa.array(["the idio7, a$$ and foo1 that*** well-the!! stupid!"]))
+    assert restored.to_pylist() == ["the idiot, ass and fool that well-the stupid"]
+
+
 def test_classifiers_learn_and_score_every_row(spark, empty):
     rng = random.Random(5)
     rows = [(i, prose(rng, 40) + (" you utter clown" if i % 3 == 0 else "")) for i in range(240)] + [(240, None), (241, "")]
