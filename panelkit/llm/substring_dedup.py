@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +78,8 @@ def _offer(windows: Windows, parts: int, kind: type, above: bool) -> Callable:
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in text_chunks(batches, "text"):
+            # Dropped here, not by the plan: a filter would keep Spark from reusing the shuffled texts.
+            batch = batch.filter(pc.is_valid(batch.column("key")))
             hashes, rows, marks = windows(batch)
             if len(hashes):
                 held.append((batch.column("key").to_numpy()[rows], hashes, marks))

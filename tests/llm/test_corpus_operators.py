@@ -154,6 +154,14 @@ def test_repeated_passages_match_brute_force(docs, texts, empty):
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
 
 
+def test_rows_without_a_key_stay_beside_repeated_passages(spark):
+    passage = prose(random.Random(8), 80)
+    rows = [(1, passage), (None, passage), (2, f"new {passage}"), (None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {(r.doc_id, r.text, r.n_removed) for r in substring_dedup.remove_repeated_passages(df).collect()}
+    assert found == {(1, passage, 0), (None, passage, 0), (2, "new", 80), (None, "", 0)}
+
+
 def test_items_are_found_inside_long_documents(spark, docs, texts, empty):
     long = texts[38].split()
     items = [(1, " ".join(long[4000:4030])), (2, " ".join(long[-60:]).upper()), (3, "not in any document at all"), (4, None), (5, "too short")]
