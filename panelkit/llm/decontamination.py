@@ -51,7 +51,7 @@ def _partitions(shingles: list[np.ndarray]) -> list[_Partition]:
     groups: dict[int, list[int]] = {}
     for i, own in enumerate(shingles):
         if len(own):
-            groups.setdefault(max(4, 1 << (len(own) - 1).bit_length() >> 1), []).append(i)
+            groups.setdefault(max(1, 1 << (len(own) - 1).bit_length() >> 1), []).append(i)
     return [_Partition(half, items, shingles) for half, items in sorted(groups.items())]
 
 

@@ -172,6 +172,14 @@ def test_items_are_found_inside_long_documents(spark, docs, texts, empty):
     assert decontamination.find_contained_items(docs, items.limit(0)).count() == 0
 
 
+def test_an_item_of_five_words_is_found_wherever_it_stands(spark):
+    rng = random.Random(4)
+    rows = [(i, f"{prose(rng, 12)} one two three four five {prose(rng, 12)}") for i in range(1500)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, "One two three four five")], "item_id long, text string")
+    assert decontamination.find_contained_items(df, items).count() == 1500
+
+
 def test_personal_data_spans(spark):
     # All addresses and numbers are made up for the test.
     text = "mail a.b@c.example.org, 10.0.0.300 10.1.2.3 card 4539 1488 0343 6467 call +1 (555) 123-4567 x@y"
