@@ -24,22 +24,32 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return quality_classifier.score_quality(docs, labels).where("score >= 0.3").drop("score")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, as ids can be null or repeated. Stored, because the
+    numbers would change if they were computed again."""
+    return materialize(docs.select(*COLUMNS).withColumn("row_id", F.monotonically_increasing_id()))
+
+
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """``docs`` except those whose doc_id is in ``unwanted``; documents without an id stay. The ids are
-    stored first, so that Spark knows their size when it chooses the join."""
-    return docs.join(materialize(unwanted.select("doc_id").distinct()), "doc_id", "left_anti").select(*COLUMNS)
+    """Numbered ``docs`` except those whose row_id is in ``unwanted``. The numbers are stored first, so that
+    Spark knows their size when it chooses the join."""
+    return docs.join(materialize(unwanted.select("row_id").distinct()), "row_id", "left_anti").select(*COLUMNS)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates."""
-    classes = near_dedup.near_duplicate_classes(docs)
-    return _without(docs, classes.where("doc_id <> class_id"))
+    docs = _numbered(docs)
+    classes = materialize(near_dedup.near_duplicate_classes(docs, key="row_id").join(docs.select("row_id", "doc_id"), "row_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id"))
+    kept = classes.groupBy("class_id").agg(first["row_id"].alias("row_id"))
+    return _without(docs, classes.join(kept, "row_id", "left_anti"))
 
 
 def unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, decontamination.find_contained_items(docs, items))
+    docs = _numbered(docs)
+    return _without(docs, decontamination.find_contained_items(docs, items, doc_key="row_id"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
