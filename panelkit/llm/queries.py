@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from panelkit.llm import (
     quality_rules,
     sharding,
     substring_dedup,
+    subwords,
     toxicity,
 )
 
@@ -119,3 +122,15 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").where(_fold(5) != 0)
     return _scored(quality_classifier.score_quality(docs, labels), _fold(5) == 0)
+
+
+def subword_tokens(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Every document's tokens, as a count and a digest, and a digest of the text decoded from them."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = subwords.encode_texts(_table(spark, folder, "documents").select("doc_id", "text"), model_file).drop("text")
+    return subwords.decode_tokens(docs, model_file).select(
+        "doc_id",
+        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
