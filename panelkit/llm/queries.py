@@ -19,6 +19,7 @@ from panelkit.llm import (
     substring_dedup,
     subwords,
     toxicity,
+    whitening,
 )
 
 
@@ -134,3 +135,29 @@ def subword_tokens(spark: SparkSession, folder: str, model_file: str | None = No
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the 32 strongest components, as fixed-point codes (64 steps a unit) whitened."""
+    vectors = whitening.usable_vectors(_table(spark, folder, "embeddings"), "embedding")
+    code = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    codes = vectors.select("vec_id", code.alias("code"))
+    fitted = whitening.fit_whitening(codes, "code", 32)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    # Squared distance from the mean, times the square of the count: a whole number. Null beyond 64 bits.
+    sums = F.array(*(F.lit(int(s)) for s in fitted.sums))
+    exact = "decimal(19,0)"
+    squares = F.zip_with("code", sums, lambda x, s: (fitted.count * x - s).cast(exact) * (fitted.count * x - s).cast(exact))
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)")).try_cast("long")
+    rows = whitening.whiten(codes.withColumn("deviation", deviation), fitted, "code")
+    explained = F.array(*(F.lit(float(e)) for e in fitted.explained))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )

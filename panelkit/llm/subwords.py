@@ -18,16 +18,16 @@ Token ids are packed as little-endian unsigned 32-bit integers, the layout of tr
 from __future__ import annotations
 
 import codecs
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType
 
-from panelkit.llm.wordhash import text_chunks
+from panelkit.llm.columns import with_column
 
 BLANK = "▁"
 # What the library writes for the unknown piece.
@@ -267,32 +267,16 @@ def _decoding(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     return decode
 
 
-def _with_column(df: DataFrame, source: str, out: str, kind: DataType, step: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    """``df`` with ``out``, computed from ``source`` in pieces of bounded size. Columns are numbered on the way,
-    as theirs may be names that Spark cannot look up."""
-    df = df.drop(out)
-    names = df.columns
-    numbered = df.toDF(*(f"c{i}" for i in range(len(names))))
-    column = f"c{names.index(source)}"
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, column):
-            yield pa.RecordBatch.from_arrays([*batch.columns, step(batch.column(column))], [*batch.schema.names, "out"])
-
-    schema = StructType([*numbered.schema.fields, StructField("out", kind)])
-    return numbered.mapInArrow(extend, schema).toDF(*names, out)
-
-
 def encode_texts(docs: DataFrame, model_file: str, text: str = "text", out: str = "tokens") -> DataFrame:
     """``docs`` with the column ``out``: the packed token ids of every whole text, begin and end included.
 
     They equal what the sentencepiece library gives. Null and empty texts have begin and end alone. Other
     columns stay, except an earlier ``out``.
     """
-    return _with_column(docs, text, out, BinaryType(), _encoding(Vocabulary(model_file)))
+    return with_column(docs, text, out, BinaryType(), _encoding(Vocabulary(model_file)))
 
 
 def decode_tokens(docs: DataFrame, model_file: str, tokens: str = "tokens", out: str = "decoded") -> DataFrame:
     """``docs`` with the column ``out``: the text of the packed ids in ``tokens``. Null has the empty text.
     Bytes that are no valid text become U+FFFD each."""
-    return _with_column(docs, tokens, out, StringType(), _decoding(Vocabulary(model_file)))
+    return with_column(docs, tokens, out, StringType(), _decoding(Vocabulary(model_file)))
