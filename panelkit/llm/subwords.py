@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StringType
 
 from panelkit.llm.columns import with_column
+from panelkit.llm.wordhash import spread
 
 BLANK = "▁"
 # What the library writes for the unknown piece.
@@ -40,12 +41,6 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The places ``starts[i] .. starts[i] + lengths[i] - 1`` of every i, one after another."""
-    ends = np.cumsum(lengths)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
-
-
 class Vocabulary:
     """The pieces of a model as arrays. Symbols are piece ids; characters that are no piece get ids above."""
 
@@ -141,14 +136,14 @@ class Vocabulary:
         used = words.indices.to_numpy()
         ends = np.append(0, np.cumsum(counts[used]))
         bounds = ends[np.searchsorted(cuts, offsets)]
-        return self._framed(ids[_spread(starts[used], counts[used])], np.diff(bounds))
+        return self._framed(ids[spread(starts[used], counts[used])], np.diff(bounds))
 
     def _framed(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``ids`` with each text's begin and end."""
         ends = np.cumsum(counts + 2)
         out = np.empty(len(ids) + 2 * len(counts), np.uint32)
         out[ends - counts - 2], out[ends - 1] = self.begin, self.end
-        out[_spread(ends - counts - 1, counts)] = ids
+        out[spread(ends - counts - 1, counts)] = ids
         return out, counts + 2
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -170,7 +165,7 @@ class Vocabulary:
         if self.blank_runs:
             self._merge_blanks(symbols == self.blank, heads[places], starts, counts, pool)
         owners = np.cumsum(heads)[places] - 1
-        return np.concatenate(pool)[_spread(starts, counts)], np.bincount(owners, weights=counts, minlength=len(words)).astype(np.int64)
+        return np.concatenate(pool)[spread(starts, counts)], np.bincount(owners, weights=counts, minlength=len(words)).astype(np.int64)
 
     def _merge_blanks(self, blank: np.ndarray, heads: np.ndarray, starts: np.ndarray, counts: np.ndarray, pool: list) -> None:
         edge = blank & (heads | ~np.append(False, blank[:-1]))
@@ -239,7 +234,7 @@ class Vocabulary:
         lengths[firsts] -= 1
         starts[firsts] += 1
         ends = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(counts))]
-        data = self.texts[_spread(starts, lengths)].tobytes()
+        data = self.texts[spread(starts, lengths)].tobytes()
         texts = [data[a:b].decode(errors="each_byte") for a, b in zip(ends.tolist(), ends[1:].tolist())]
         return pa.array(texts, pa.string())
 

@@ -56,6 +56,25 @@ def _byte_values(folded: bool) -> np.ndarray:
 _VALUES = {folded: _byte_values(folded) for folded in (False, True)}
 
 
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``starts[i] .. starts[i] + lengths[i] - 1`` of every i, one after another."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+class Spans:
+    """Compares stretches of a sequence of 64-bit hashes in constant time, by hash."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._sums = np.append(np.uint64(0), np.cumsum(hashes * _powers(_STEP, len(hashes))))
+        self._back = _powers(_STEP_INVERSE, len(hashes) + 1)
+
+    def equal(self, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Whether the ``length`` hashes from ``a`` on equal those from ``b`` on."""
+        one, other = (((self._sums[x + length] - self._sums[x]) * self._back[x]) for x in (a, b))
+        return one == other
+
+
 class Words:
     """The words of a run of documents: ``hashes`` in order; document ``i`` owns
     ``hashes[bounds[i]:bounds[i + 1]]``."""
