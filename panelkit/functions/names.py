@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +33,30 @@ def snapshot_year(name: Column) -> Column:
     return F.when(
         name.rlike(SNAPSHOT_NAME_PATTERN), F.regexp_extract(name, SNAPSHOT_NAME_PATTERN, 2).try_cast("int")
     )
+
+
+_NUMBERED = re.compile(r"~[0-9]+\Z")
+
+
+def stored_names(names: Iterable[str], reserved: Iterable[str] = ("year",)) -> dict[str, str]:
+    """A column name for each of ``names`` that a stored table can hold beside the others.
+
+    Stored tables compare names without regard to case, know no empty name and have a partition column of
+    their own. A name that would clash gets ``~`` and a number appended, and so does one that already ends
+    that way, so that ``original_name`` gives every name back.
+    """
+    taken = {r.casefold() for r in reserved}
+    out = {}
+    for name in names:
+        stored, n = name, 0
+        while not stored or stored.casefold() in taken or (stored == name and _NUMBERED.search(name)):
+            n += 1
+            stored = f"{name}~{n}"
+        taken.add(stored.casefold())
+        out[name] = stored
+    return out
+
+
+def original_name(stored: str) -> str:
+    """The name that ``stored_names`` turned into ``stored``."""
+    return _NUMBERED.sub("", stored)
