@@ -366,12 +366,6 @@ def missing_snapshot_requests(spark: SparkSession, folder: str, last_year: int =
     return collect_plan.missing_requests(s.groups(), s.status, s.accepted, last_year)
 
 
-def collect_snapshots(spark: SparkSession, folder: str, last_year: int = 2025) -> DataFrame:
-    """Outcome of collecting every planned group-year against the landed replies."""
-    s = _panel_survey(spark, folder)
-    return collect_plan.collect_report(s.groups(), s.status, s.accepted, last_year)
-
-
 def snapshot_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Staged snapshots found in a storage listing, with each prefix's years."""
     return snapshot_catalog_from_listing(Survey(spark, folder).listing())

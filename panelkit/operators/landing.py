@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelkit.functions.payload import failure_reason, outcome, parse_payload
 from panelkit.operators.decode import cells, data_rows, decoded_replies
 from panelkit.sources.tables import REQUEST_KEY
-from panelkit.storage import materialize
+from panelkit.storage import materialize, path_exists
 
 # DuckDB SQL for one row per distinct landed reply with its outcome: the same rules as
 # ``reply_status``, stated independently with DuckDB's JSON functions.
@@ -203,13 +203,6 @@ def upsert_keyed(batch: DataFrame, table: str, key_columns: list[str], columns:
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("prefix", "year").parquet(table)
 
 
-def path_exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def outcome_counts(status: DataFrame) -> DataFrame:
     """Replies and distinct requests per (dataset, group, year, outcome)."""
     request = F.struct("geo_in", "geo_for")

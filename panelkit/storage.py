@@ -53,3 +53,21 @@ def materialize(df: DataFrame) -> DataFrame:
     # per written file.
     df.write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     return spark.read.parquet(folder)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into ``folder`` ran to its end."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
+def stored_once(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` into ``folder`` unless an earlier run finished that, and read it back."""
+    spark = df.sparkSession
+    if not is_complete(spark, folder):
+        df.write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
