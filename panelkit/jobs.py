@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelkit.operators import analysis, clean, correlation, landing, panel, profile, redundancy
 from panelkit.plans import collect as collect_plan
 from panelkit.plans import publish as publish_plan
+from panelkit.plans import releases
 from panelkit.sinks import writers
 from panelkit.storage import materialize, scratch_folder
 from panelkit.sources.catalog import snapshot_catalog_from_listing
@@ -436,11 +437,25 @@ def panel_wide_export(spark: SparkSession, folder: str, prefixes: list[str] | No
     return writers.wide_rows_of_all(plan.panel_rows(), measures, columns, ["GEO_ID", "NAME", "state", "county"])
 
 
+RELEASE_TIMES = ("2024-06-01", "2025-02-01", "2025-08-01", "2026-02-01")
+
+
+def publish_panel_versions(spark: SparkSession, folder: str, times: tuple[str, ...] = RELEASE_TIMES,
+                           root: str | None = None) -> DataFrame:
+    """Publish one release of all panels per time, from what had landed by then, into one store; then read
+    every release back."""
+    s = _panel_survey(spark, folder)
+    root = root or scratch_folder(spark, "releases")
+    for number, time in enumerate(sorted(times), 1):
+        releases.publish_release(spark, s.as_of(time).panel_plan(), root, number)
+    return releases.release_report(spark, root)
+
+
 def backfill_and_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """First full run: land, stage, build and publish everything; summarise the published panels."""
-    s = _panel_survey(spark, folder)
-    plan, _ = publish_plan.full_run(spark, s, root or scratch_folder(spark, "backfill"))
-    return publish_plan.panel_summary(plan.long(), plan.anchor_measures())
+    root = root or scratch_folder(spark, "backfill")
+    measures = publish_plan.full_run(spark, _panel_survey(spark, folder), root)
+    return publish_plan.panel_summary(spark, f"{root}/panels", measures)
 
 
 def transform_and_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -451,17 +466,9 @@ def transform_and_publish(spark: SparkSession, folder: str, root: str | None = N
 
 def yearly_refresh(spark: SparkSession, folder: str, cutoff: str = "2025-12-15 00:00:00",
                    root: str | None = None) -> DataFrame:
-    """Publish from replies requested before ``cutoff``, then fold in the newer run, rewriting only
-    changed years (whole prefixes when their anchor moved). Summary of the final panels."""
+    """Publish from replies requested before ``cutoff``, then fold in the newer run, writing only changed
+    years again (whole prefixes when their anchor measures moved). Summary of the final panels."""
     everything = Survey(spark, folder, materialized=True)
     t = F.to_timestamp(F.lit(cutoff))
     before = Survey(spark, folder, everything.replies.where(F.col("requested_at") < t), materialized=True)
-    root = root or scratch_folder(spark, "refresh")
-    plan_before = _plan(before)
-    publish_plan.publish(spark, plan_before.panel_rows(), publish_plan.panel_measures(plan_before), root)
-    flags = publish_plan.refresh(spark, before, everything, root)
-    plan = _plan(everything)
-    summary = publish_plan.panel_summary(plan.long(), plan.anchor_measures())
-    return summary.join(flags, ["prefix", "year"], "left").select(
-        *summary.columns, F.coalesce("rewritten", F.lit(False)).alias("rewritten")
-    )
+    return releases.refresh(spark, before, everything, root or scratch_folder(spark, "refresh"))

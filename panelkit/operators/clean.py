@@ -78,26 +78,36 @@ def keep_numeric_by_type(types: DataFrame, schema: DataFrame) -> DataFrame:
     )
 
 
-def project_measures(rows: DataFrame, measures: DataFrame, on: list[str], keep: list[str]) -> DataFrame:
-    """Long cells of ``rows`` on the wanted ``measures`` (``on`` columns plus ``variable``).
+def _with_places(rows: DataFrame, measures: DataFrame, on: list[str]) -> DataFrame:
+    """``rows`` with ``_picked``: where each wanted measure of their group (``on``) stands in their cells, by
+    name; null for a measure their header lacks.
 
-    Where each wanted measure stands is found once per distinct header, a table as small as the
-    number of snapshot layouts. Rows then emit just the wanted cells by position (null for a measure
-    their header lacks), so no cell is shuffled or joined.
+    Places are found once per distinct header, a table as small as the number of snapshot layouts, so no
+    cell is shuffled or joined.
     """
-    wanted = measures.select(*on, "variable")
     layout = F.xxhash64("entries").alias("_layout")
     layouts = rows.groupBy(*on, layout).agg(F.first("entries").alias("entries"))
     places = layouts.select(*on, "_layout", F.inline(F.transform("entries", lambda e: F.struct(e["variable"].alias("variable"), e["pos"].alias("pos")))))
     picked = (
         layouts.select(*on, "_layout")
-        .join(wanted, on)
+        .join(measures.select(*on, "variable"), on)
         .join(places, [*on, "_layout", "variable"], "left")
         .groupBy(*on, "_layout")
-        .agg(F.collect_list(F.struct("variable", "pos")).alias("_picked"))
+        .agg(F.array_sort(F.collect_list(F.struct("variable", "pos"))).alias("_picked"))
     )
+    return rows.withColumn("_layout", layout).join(picked, [*on, "_layout"])
+
+
+def project_measures(rows: DataFrame, measures: DataFrame, on: list[str], keep: list[str]) -> DataFrame:
+    """Long cells of ``rows`` on the wanted ``measures`` (``on`` columns plus ``variable``)."""
     cells = F.transform("_picked", lambda p: F.struct(p["variable"].alias("variable"), F.get(F.col("cells"), p["pos"]).alias("raw")))
-    return rows.withColumn("_layout", layout).join(picked, [*on, "_layout"]).select(*ROW, *keep, F.inline(cells))
+    return _with_places(rows, measures, on).select(*ROW, *keep, F.inline(cells))
+
+
+def pack_measures(rows: DataFrame, measures: DataFrame, on: list[str], keep: list[str]) -> DataFrame:
+    """One row per data row, its wanted measures as the array ``values`` of numbers, in the order of names."""
+    values = F.transform("_picked", lambda p: to_number(F.get(F.col("cells"), p["pos"])))
+    return _with_places(rows, measures, on).select(*ROW, *keep, values.alias("values"))
 
 
 def clean_anchor_snapshot(rows: DataFrame, retained: DataFrame) -> DataFrame:

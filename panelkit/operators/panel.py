@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelkit import KEYS
 from panelkit.functions.numbers import is_number, quote, to_number
-from panelkit.operators.clean import ROW, keep_numeric_by_type, non_empty_rows, project_measures
+from panelkit.operators.clean import ROW, keep_numeric_by_type, non_empty_rows, pack_measures, project_measures
 from panelkit.operators.decode import is_key
 from panelkit.operators.profile import SNAPSHOT, infer_types, snapshot_variables
 from panelkit.storage import materialize
@@ -121,6 +121,19 @@ class PanelPlan:
         """One row per (panel row, anchor measure): keys as given, value parsed or null."""
         return self.long_with_raw().select(*ROW, *KEYS, "variable", "value")
 
+    def packed(self) -> DataFrame:
+        """One row per panel row: keys as given and ``values``, the anchor measures in the order of ``names``."""
+        return pack_measures(self.panel_rows(), self.anchor_measures(), ["prefix"], list(KEYS))
+
+    def names(self) -> DataFrame:
+        """(prefix, names): each panel's anchor measures, sorted."""
+        return self.anchor_measures().groupBy("prefix").agg(F.array_sort(F.collect_list("variable")).alias("names"))
+
+    def packed_by_area(self) -> DataFrame:
+        """(prefix, GEO_ID, year, values) of the areas that have exactly one panel row in a year."""
+        rows = self.packed().where(F.col("GEO_ID").isNotNull()).groupBy("prefix", "GEO_ID", "year")
+        return rows.agg(F.first("values").alias("values"), F.count("*").alias("_n")).where("_n = 1").drop("_n")
+
     def conform_report(self) -> DataFrame:
         """Per later panel year and anchor measure: rows taken, nulls, and non-number cells nulled."""
         later = self.panel_years().where(F.col("year") > F.col("anchor_year")).select(*SNAPSHOT)

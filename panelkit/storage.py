@@ -55,9 +55,44 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def _located(spark: SparkSession, path: str):
+    """The path's file system and the path as that system takes it."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+    files, located = _located(spark, path)
+    return files.exists(located)
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in ``folder``; none if it does not exist."""
+    files, located = _located(spark, folder)
+    return [f.getPath().getName() for f in files.listStatus(located)] if files.exists(located) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears whole, by a rename, or not at all."""
+    files, located = _located(spark, path)
+    draft = located.getParent().suffix(f"/.{located.getName()}-{uuid.uuid4().hex}")
+    stream = files.create(draft, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not files.rename(draft, located):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
+    files, located = _located(spark, path)
+    stream = files.open(located)
+    try:
+        return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+    finally:
+        stream.close()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit.operators import decode, landing, profile
 from panelkit.sources import tables
@@ -55,6 +56,20 @@ class Survey:
     def decoded(self) -> DataFrame:
         return self._keep(decode.decoded_replies(self.bodies))
 
+    def as_of(self, landed_before: str) -> Survey:
+        """The survey as it stood when only replies landed before that time (UTC) were there. Replies are
+        decoded once for all such views, also those that later ones replaced."""
+        landed = self.status.where(F.col("landed_at") < F.to_timestamp(F.lit(f"{landed_before}+00:00")))
+        view = Survey(self.spark, self.folder, materialized=self.materialized)
+        view.accepted = self._keep(landing.accepted_replies(landed))
+        view.decoded = self.decoded_usable.join(view.accepted.select("response_id"), "response_id", "left_semi")
+        return view
+
+    @cached_property
+    def decoded_usable(self) -> DataFrame:
+        """Every usable reply decoded, whether it is a request's accepted one or not."""
+        return materialize(decode.decoded_replies(landing.accepted_bodies(self.replies, self.status.where("outcome = 'ok'"))))
+
     @cached_property
     def rows(self) -> DataFrame:
         return decode.data_rows(self.decoded)

@@ -2,7 +2,7 @@
 
 from builders import body, replies_df, reply
 from panelkit import jobs
-from panelkit.plans import publish
+from panelkit.plans import releases
 from panelkit.survey import Survey
 
 HEADER = ["GEO_ID", "NAME", "M_1", "state", "county"]
@@ -12,18 +12,32 @@ def row(value):
     return ["g1", "Area", value, "01", "001"]
 
 
-def test_year_corrected_to_nothing_leaves_the_published_panel(spark, tmp_path):
-    old = [reply(1, 2010, body(HEADER, row("5"))), reply(2, 2011, body(HEADER, row("6")))]
-    new = [*old, reply(3, 2011, body(HEADER, row(None)), minutes=60)]
-    before, after = (Survey(spark, "", replies_df(spark, rows), materialized=True) for rows in (old, new))
-    plan = before.panel_plan()
-    measures = publish.panel_measures(plan)
-    publish.publish(spark, plan.panel_rows(), measures, str(tmp_path))
-    (prefix,) = measures
-    path = f"{tmp_path}/{prefix}_combined.parquet"
-    assert {(r.year, r.M_1) for r in spark.read.parquet(path).collect()} == {(2010, 5.0), (2011, 6.0)}
-    publish.refresh(spark, before, after, str(tmp_path))
-    assert {(r.year, r.M_1) for r in spark.read.parquet(path).collect()} == {(2010, 5.0)}
+def refreshed(spark, tmp_path, old, new):
+    before, after = (Survey(spark, "", replies_df(spark, rows), materialized=True) for rows in (old, [*old, *new]))
+    found = releases.refresh(spark, before, after, str(tmp_path)).collect()
+    return {(r.prefix, r.year): (r.n_rows, r.value_sum, r.rewritten) for r in found}
+
+
+def test_refresh_follows_corrections_of_every_kind(spark, tmp_path):
+    old = [
+        reply(1, 2010, body(HEADER, row("5"))), reply(2, 2011, body(HEADER, row("6"))), reply(3, 2012, body(HEADER, row("7"))),
+        reply(4, 2010, body(HEADER, row("1")), group="LOST"), reply(5, 2010, body(HEADER, row("1")), group="SAME"),
+    ]
+    # 2011 is corrected to nothing. The only year of LOST comes back without a key, which leaves it no panel.
+    new = [
+        reply(6, 2011, body(HEADER, row(None)), minutes=60), reply(7, 2013, body(HEADER, row("8")), minutes=60),
+        reply(8, 2010, body(HEADER[1:], row("1")[1:]), minutes=60, group="LOST"),
+    ]
+    assert refreshed(spark, tmp_path, old, new) == {
+        ("ds_one_G1", 2010): (1, 5.0, False), ("ds_one_G1", 2012): (1, 7.0, False), ("ds_one_G1", 2013): (1, 8.0, True),
+        ("ds_one_SAME", 2010): (1, 1.0, False),
+    }
+
+
+def test_a_run_without_usable_replies_writes_nothing(spark, tmp_path):
+    old = [reply(1, 2010, body(HEADER, row("5")))]
+    assert refreshed(spark, tmp_path, old, [reply(2, 2011, None, status=500, minutes=60)]) == {("ds_one_G1", 2010): (1, 5.0, False)}
+    assert releases.releases(spark, str(tmp_path)) == [1]
 
 
 def test_landing_table_without_a_usable_reply_is_empty(spark, tmp_path):
