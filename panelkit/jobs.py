@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.operators import analysis, clean, correlation, landing, panel, profile, redundancy
+from panelkit.operators import analysis, changes, clean, correlation, landing, panel, peers, profile, redundancy, series
 from panelkit.plans import collect as collect_plan
+from panelkit.plans import mart
 from panelkit.plans import publish as publish_plan
 from panelkit.plans import releases
 from panelkit.sinks import writers
@@ -56,9 +57,11 @@ def daily_fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return landing.daily_outcomes(Survey(spark, folder).status)
 
 
-def malformed_payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Status-200 replies that cannot be decoded, with the reason."""
-    return landing.quarantine(Survey(spark, folder).status)
+def malformed_payload_quarantine(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Set status-200 replies that cannot be decoded apart in a table of their own, with the reason."""
+    table = table or scratch_folder(spark, "quarantine")
+    landing.quarantine(Survey(spark, folder).status).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 def request_retry_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,19 +284,56 @@ def balanced_panel_areas(spark: SparkSession, folder: str) -> DataFrame:
 def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
     """Change of every area's measure from its previous reported year."""
     plan = _plan(_panel_survey(spark, folder))
-    return analysis.year_over_year(plan.long(), plan.panel_rows())
+    return series.year_over_year(series.yearly_series(plan.packed_by_area(), plan.names()))
 
 
 def multi_year_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line trend of every area's series of each measure."""
     plan = _plan(_panel_survey(spark, folder))
-    return analysis.trend(plan.long(), plan.panel_rows())
+    return series.trend(series.yearly_series(plan.packed_by_area(), plan.names()))
+
+
+def forecast_next_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every area's measures forecast for the year after the latest, with a test on the last known year."""
+    plan = _plan(_panel_survey(spark, folder))
+    last_years = plan.panel_rows().groupBy("prefix").agg(F.max("year").alias("last_year"))
+    return series.forecast(series.yearly_series(plan.packed_by_area(), plan.names(), finite=True), last_years)
+
+
+def significant_changes(spark: SparkSession, folder: str, gap: int = 5) -> DataFrame:
+    """Which changes over ``gap`` years exceed their margin of error. Figures pool five years, so nearer ones
+    overlap."""
+    plan = _plan(_panel_survey(spark, folder))
+    return series.significant_changes(plan.packed_by_area(), plan.names(), gap)
+
+
+def similar_areas(spark: SparkSession, folder: str, year: int = 2022, k: int = 5) -> DataFrame:
+    """Each area's ``k`` nearest peers by all groups' percentages of one year."""
+    plan = _plan(_panel_survey(spark, folder))
+    cells = F.arrays_zip(F.col("names").alias("variable"), F.col("values").alias("value"))
+    shares = F.filter(cells, lambda c: c["variable"].endswith("PE") & (F.abs(c["value"]) < float("inf")))
+    rows = plan.packed_by_area().where(F.col("year") == year).join(plan.names(), "prefix").select("prefix", "GEO_ID", F.inline(shares))
+    return peers.nearest_areas(materialize(rows.select("GEO_ID", F.struct("prefix", "variable").alias("name"), "value")), k)
+
+
+def audit_panel_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every value received: published, or removed by which rule."""
+    return changes.value_fates(_plan(_panel_survey(spark, folder)))
+
+
+def panel_release_diff(spark: SparkSession, folder: str, since: str = "2025-06-01 00:00:00") -> DataFrame:
+    """Values that panels of all replies add, remove or change against panels of what had landed by ``since``."""
+    s = _panel_survey(spark, folder)
+    return changes.release_diff(s.as_of(since).panel_plan(), s.as_of("9999-12-31 00:00:00").panel_plan())
 
 
 def join_groups(spark: SparkSession, folder: str, prefix_a: str = DEFAULT_PREFIX,
-                prefix_b: str = DEFAULT_OTHER_PREFIX) -> DataFrame:
-    """Two groups' panels side by side per area and year, in long form."""
+                prefix_b: str = DEFAULT_OTHER_PREFIX, repeated: str | None = None) -> DataFrame:
+    """Two groups' panels side by side per area and year, in long form. Keys that a panel holds several times
+    are left out and written to the table ``repeated``."""
     plan = _plan(_panel_survey(spark, folder, [prefix_a, prefix_b]))
+    keys = analysis.repeated_keys(plan.panel_rows())
+    keys.write.mode("overwrite").parquet(repeated or scratch_folder(spark, "repeated-keys"))
     return analysis.join_groups(plan.long(), plan.anchor_measures(), prefix_a, prefix_b)
 
 
@@ -305,8 +345,7 @@ def cross_group_correlation(spark: SparkSession, folder: str, prefix_a: str = DE
     return correlation.cross_correlation(long, plan.anchor_measures(), prefix_a, prefix_b)
 
 
-def _redundancy(spark: SparkSession, folder: str):
-    plan = _plan(_panel_survey(spark, folder))
+def _redundancy(plan: panel.PanelPlan):
     long_unique = analysis.unique_key_rows(plan.long(), plan.panel_rows())
     index = materialize(redundancy.measure_index(plan.anchor_measures()))
     return materialize(redundancy.redundant_pairs(long_unique, index)), index
@@ -314,13 +353,13 @@ def _redundancy(spark: SparkSession, folder: str):
 
 def drop_redundant_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Panel measures repeating an earlier measure (within or across groups), with the one kept."""
-    pairs, index = _redundancy(spark, folder)
+    pairs, index = _redundancy(_plan(_panel_survey(spark, folder)))
     return redundancy.drop_redundant(pairs, index)
 
 
 def redundant_variable_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Classes of panel measures connected by redundancy, named by their smallest member."""
-    pairs, index = _redundancy(spark, folder)
+    pairs, index = _redundancy(_plan(_panel_survey(spark, folder)))
     return redundancy.redundancy_classes(pairs, index)
 
 
@@ -437,7 +476,7 @@ def panel_wide_export(spark: SparkSession, folder: str, prefixes: list[str] | No
     return writers.wide_rows_of_all(plan.panel_rows(), measures, columns, ["GEO_ID", "NAME", "state", "county"])
 
 
-RELEASE_TIMES = ("2024-06-01", "2025-02-01", "2025-08-01", "2026-02-01")
+RELEASE_TIMES = tuple(f"{day} 00:00:00" for day in ("2024-06-01", "2025-02-01", "2025-08-01", "2026-02-01"))
 
 
 def publish_panel_versions(spark: SparkSession, folder: str, times: tuple[str, ...] = RELEASE_TIMES,
@@ -451,6 +490,14 @@ def publish_panel_versions(spark: SparkSession, folder: str, times: tuple[str, .
     return releases.release_report(spark, root)
 
 
+def publish_survey_mart(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Publish areas, measures and facts of all groups together; return the facts with names and labels."""
+    s = _panel_survey(spark, folder)
+    plan = _plan(s)
+    redundant = redundancy.drop_redundant(*_redundancy(plan))
+    return mart.publish_mart(spark, plan, s.labels(), redundant, root or scratch_folder(spark, "mart"))
+
+
 def backfill_and_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """First full run: land, stage, build and publish everything; summarise the published panels."""
     root = root or scratch_folder(spark, "backfill")
