@@ -9,9 +9,10 @@ shingle.
 
 Signatures are cut into bands, and texts that agree in a band share a bucket. Every member of a bucket is
 first compared with the bucket's first member, and what is similar forms classes. Members still apart meet
-two more, another two in each of the buckets that they share. Last, all members outside a bucket's largest
-class are compared with every member of another class, so no pair of a bucket stays open, yet a large group
-of near copies costs a few comparisons each. Copies of one text are folded into one before all this.
+two more, another two in each of the buckets that they share. Last, what is still apart is looked up by rare
+shingles: two similar texts share one among the rarest fifth of either's shingles, whatever measures rarity.
+So no similar pair of a bucket is lost, yet a large group of near copies costs a few comparisons each. Copies
+of one text are folded into one before all this.
 
 Most pairs are ruled out before their texts are fetched: by their whole signatures, a byte per component, and
 by the number of shingles in each of 512 groups, which bounds the overlap from above. Exact multiset overlap
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from panelkit.llm.components import connected_components
-from panelkit.llm.wordhash import Words, hash_words, mix, seeds, text_chunks
+from panelkit.llm.wordhash import Words, hash_words, mix, seeds, spread, text_chunks
 from panelkit.storage import materialize
 
 SHINGLE = 5
@@ -41,6 +42,8 @@ SIGNATURE = BANDS * BAND_ROWS
 # compared; about three in a million pairs at the similarity asked for fall below.
 DEVIATIONS = 4.5
 GROUPS = 512
+# Rarity of shingles is told by counts in this many slots.
+SLOTS = 1 << 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LEVELS = seeds(64, 13)
 
@@ -153,6 +156,48 @@ def _with_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(packed, pa.binary())], ["key", "text", "counts"])
 
 
+def _items(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of up to 1024 texts with every repeat as an item of its own: owners and items."""
+    owner, shingle, weight = _weights(*shingles(hash_words(texts, folded=True)))
+    repeat = spread(np.zeros(len(weight), np.int64), weight).astype(np.uint64)
+    return np.repeat(owner, weight), mix(np.repeat(shingle, weight) + repeat * _STEP)
+
+
+def _text_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_chunks(batches, "text"):
+        yield from (batch.slice(start, 1024) for start in range(0, batch.num_rows, 1024))
+
+
+def _common_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many items fall into each slot, without the slots that hold a few."""
+    counts = np.zeros(SLOTS, np.int64)
+    for part in _text_parts(batches):
+        counts += np.bincount((_items(part.column("text"))[1] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+    slots = np.flatnonzero(counts > counts.mean() + 3)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+
+
+def _rare_items(common: np.ndarray, least: float):
+    """Each text's rarest items: so many that a similar text must have one of them among its own. ``rest``
+    counts the items from there on."""
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _text_parts(batches):
+            owner, item = _items(part.column("text"))
+            order = np.lexsort((item, common[(item % np.uint64(SLOTS)).astype(np.int64)], owner))
+            owner, item = owner[order], item[order]
+            size = np.bincount(owner, minlength=part.num_rows)
+            # The margin is for rounding.
+            most = size - np.ceil(least * size - 1e-9).astype(np.int64) + 1
+            place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
+            first = place < most[owner]
+            owner, item, place = owner[first], item[first], place[first]
+            columns = [part.column("key").take(pa.array(owner)), *map(pa.array, (size[owner], size[owner] - place, item.view(np.int64)))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "size", "rest", "item"])
+
+    return rare
+
+
 def overlap(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Weighted Jaccard similarity of the shingle multisets of two columns of texts, row by row."""
     # A text that is in many pairs is hashed once.
@@ -240,11 +285,10 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     roots = materialize(connected_components(links))
 
     def placed() -> DataFrame:
-        """Members (``right``) of the buckets that hold several classes, with their class and the largest one."""
+        """Members (``right``) of the buckets that hold several classes, with their class."""
         rows = filed.join(roots, filed["key"] == roots["node"], "left").select("bucket", member.alias("right"), F.coalesce("root", "key").alias("root"))
-        held = rows.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-        held = held.groupBy("bucket").agg(F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("classes"))
-        return materialize(rows.join(held.where("classes > 1").drop("classes"), "bucket"))
+        several = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        return materialize(rows.join(several.select("bucket"), "bucket"))
 
     def joined(found: DataFrame) -> DataFrame:
         """Classes after more links were found."""
@@ -257,9 +301,19 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     pivots = pivots.select("bucket", F.explode("pivots").alias("pivot")).select("bucket", F.col("pivot.right").alias("left"), F.col("pivot.root").alias("left_root"))
     roots = joined(similar(rows.join(pivots, "bucket").where("root <> left_root")))
 
-    rows = placed()
-    outside = rows.where("root <> largest").select("bucket", F.col("right").alias("left"), F.col("root").alias("left_root"))
-    roots = joined(similar(rows.join(outside, "bucket").where("root <> left_root and (root = largest or left.key < right.key)")))
+    apart = placed().select("right.key", "right.sketch", "root").distinct()
+    texts_apart = materialize(near.join(apart.select("key"), "key", "left_semi").select("key", "text"))
+    common = np.zeros(SLOTS, np.int64)
+    for row in texts_apart.mapInArrow(_common_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():
+        common[row.slot] = row.n
+    rare = texts_apart.mapInArrow(_rare_items(common, least), f"key {kind}, size long, rest long, item long")
+    shared = rare.groupBy("item").agg(F.count("*").alias("n")).where("n > 1").select("item")
+    rare = materialize(rare.join(shared, "item").join(apart, "key").select("item", "size", "rest", "root", F.struct("key", "sketch").alias("right")))
+    others = rare.select("item", *(F.col(c).alias(f"left_{c}") for c in ("size", "rest", "root")), F.col("right").alias("left"))
+    # Similar texts share this many items, all of them from the first shared one on.
+    needed = (F.col("size") + F.col("left_size")) * (least / (1 + least)) - 1e-6
+    pairs = rare.join(others, "item").where((F.col("root") != F.col("left_root")) & (F.col("left.key") < F.col("right.key")) & (F.least("rest", "left_rest") >= needed))
+    roots = joined(similar(pairs))
 
     classes = members.join(roots, members["first"] == roots["node"], "left").select("key", F.coalesce("root", "first").alias("class_id"))
     nameless = texts.where("key is null").select("key", F.col("key").alias("class_id"))
