@@ -39,7 +39,8 @@ _SIGN = np.isin(np.arange(256), [ord(c) for c in LOOK_ALIKES if c != "("] + [ord
 _SIGNS = r"0-9@$!|+*("
 _DISGUISED = re.compile(
     rf"(?<!\S)[A-Za-z{_SIGNS}](?:[ ._*-][A-Za-z{_SIGNS}]){{3,}}(?![A-Za-z0-9])"
-    rf"|(?<![^\s\"'(])[^\s\"']*(?:[{_SIGNS}][A-Za-z]|([A-Za-z])\1\1)[^\s\"']*"
+    # After a blank or quote, or behind brackets (behind the last of several, or each would be tried in turn).
+    rf"|(?:(?<![^\s\"'])|(?<=\()(?!\())[^\s\"']*(?:[{_SIGNS}][A-Za-z]|([A-Za-z])\1\1)[^\s\"']*"
     # Signs only at the end: the last part of a compound, so that its other parts stay words.
     rf"|(?<![\w@$!|+*])[\w@$!|+*]*[A-Za-z][0-9@$!|+*]+(?!\w)"
 )

@@ -43,6 +43,13 @@ _FURNITURE = {
     "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "related", "replies",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+# Words that only say how a piece of furniture is laid out, as in "comments-area".
+_LAYOUT = {
+    "area", "bar", "block", "box", "buttons", "container", "form", "inner", "item", "items", "links", "list", "outer",
+    "posts", "section", "signup", "slot", "unit", "widget", "wrapper",
+}
+# Sections of an article have ids made from their headings too, so only these words tell them.
+_SECTIONS = {"ad", "ads", "advert", "advertisement", "comment", "comments", "disqus", "newsletter", "replies"}
 # Elements of the text itself: their ids are anchors made from headings, such as "related-work".
 _TEXT = {"h1", "h2", "h3", "h4", "h5", "h6", "p"}
 # The article's own header, which holds its title.
@@ -68,41 +75,77 @@ _BREAKS_SEARCH = _CONTAINERS | {"ul", "ol", "table", "dl"}
 
 
 def _names_furniture(tag: str, names: list[tuple[str, str]], within: bool) -> bool:
-    """Whether class, id or role mark page furniture. One listed word in a name is enough outside an
-    article; ``within`` one, where names also speak of its subject, the whole name must be listed."""
+    """Whether class, id or role mark page furniture. One listed word in a name is enough outside an article;
+    ``within`` one, where names also speak of its subject, the others must be layout words."""
     for kind, value in names:
-        if kind == "id" and (tag in _TEXT or (tag == "section" and within)):
+        if kind == "id" and tag in _TEXT:
             continue
         if kind == "class":
             value = _OWN_HEADER.sub("", value)
+        listed = _SECTIONS if kind == "id" and tag == "section" else _FURNITURE
+        if within:
+            listed = listed - {"header"}
         whole = kind != "role" and (within or (kind == "id" and tag == "section"))
-        found = _FURNITURE.intersection(value.split() if whole else re.split(r"[^a-z]+", value))
-        if found - ({"header"} if within else set()):
-            return True
+        for name in value.split():
+            words = {w for w in re.split(r"[^a-z]+", name) if w}
+            if words & listed and (not whole or words <= listed | _LAYOUT):
+                return True
     return False
 
 
 class _Element:
-    __slots__ = ("tag", "path", "skipped", "inside")
+    """An open element. ``block`` is the place in the stack of the innermost element that is no part of a line."""
+
+    __slots__ = ("tag", "path", "skipped", "within", "block")
 
-    def __init__(self, tag: str, attributes: str, parent: _Element | None):
+    def __init__(self, tag: str, attributes: str, parent: _Element | None, place: int):
         self.tag = tag
         names = [(k.lower(), (a or b or c).lower()) for k, a, b, c in _NAMES.findall(attributes)] if attributes else []
         classes = " ".join(v for k, v in names if k == "class").split()
-        within = bool(parent and ("article" in (parent.tag, *parent.inside)))
-        self.inside = (*parent.inside, parent.tag) if parent else ()
-        furniture = tag in _ASIDE or (tag == "header" and not within)
-        furniture = furniture or (tag not in ("html", "body", "article", "main") and _names_furniture(tag, names, within))
+        self.within = bool(parent and (parent.within or parent.tag == "article"))
+        self.block = parent.block if parent and tag in _INLINE else place
+        furniture = tag in _ASIDE or (tag == "header" and not self.within)
+        furniture = furniture or (tag not in ("html", "body", "article", "main") and _names_furniture(tag, names, self.within))
         self.skipped = furniture or bool(parent and parent.skipped)
         step = ".".join([tag, *sorted({re.sub(r"\d+", "", c) for c in classes})])
         self.path = f"{parent.path}>{step}" if parent and tag in _CONTAINERS else parent.path if parent else step
 
 
+class _Stack(list):
+    """The open elements, and where each tag stands among them, so that no end tag searches them all."""
+
+    def __init__(self) -> None:
+        super().__init__([_Element("html", "", None, 0)])
+        self.places: dict[str, list[int]] = defaultdict(list)
+
+    def last(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of the tags; 0 if there is none."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=0)
+
+    def open(self, tag: str, attributes: str) -> None:
+        closed = _CLOSES.get(tag)
+        if closed and (place := self.last(closed)) and place >= self.last(_BREAKS_SEARCH):
+            self.close(place)
+        if tag != "html":
+            self.places[tag].append(len(self))
+            self.append(_Element(tag, attributes, self[-1], len(self)))
+
+    def close(self, place: int) -> None:
+        """Close the element at ``place`` and all inside it."""
+        while len(self) > place:
+            self.places[self.pop().tag].pop()
+
+    def end(self, tag: str) -> None:
+        place = self.last([tag])
+        # An inline end tag without its start inside the same block closes nothing.
+        if place and not (tag in _INLINE and self[-1].block > place):
+            self.close(place)
+
+
 def text_blocks(page: str) -> Iterator[tuple[str, str, int, bool]]:
     """The page's blocks of text in order, as (container path, text, characters inside links, whether it is
     a main heading), without page furniture. White space is collapsed; empty blocks are left out."""
-    root = _Element("html", "", None)
-    stack = [root]
+    stack = _Stack()
     held: list[str] = []
     linked = 0
 
@@ -129,19 +172,9 @@ def text_blocks(page: str) -> Iterator[tuple[str, str, int, bool]]:
             if block:
                 yield block
         if mark[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            # An inline end tag without its start inside the same block closes nothing.
-            if depth and not (tag in _INLINE and any(e.tag not in _INLINE for e in stack[depth:])):
-                del stack[depth:]
+            stack.end(tag)
         elif tag not in _VOID:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag in _CLOSES.get(tag, ()):
-                    del stack[i:]
-                    break
-                if stack[i].tag in _BREAKS_SEARCH:
-                    break
-            if tag != "html":
-                stack.append(_Element(tag, mark[4], stack[-1]))
+            stack.open(tag, mark[4])
     held.append(page[at:])
     block = flush()
     if block:
@@ -211,7 +244,8 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             scores = container_scores(text_blocks(page or ""))
             # A page's votes add up to one, so that long pages do not decide alone.
             total = sum(scores.values()) or 1.0
-            for path, score in scores.items():
+            # Pages without a host share no template, so each is left to its own best container.
+            for path, score in scores.items() if host else ():
                 votes[host, path] += score / total
         yield pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in votes], pa.string()), pa.array([k[1] for k in votes], pa.string()), pa.array(votes.values(), pa.float64())],

@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small made-up rows, odd rows included."""
 
 import random
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm import (
     decontamination,
+    deobfuscation,
     html_extraction,
     mixing,
     near_dedup,
@@ -210,6 +212,28 @@ def test_names_inside_an_article_do_not_make_furniture():
         assert html_extraction.main_text(page, []) == "Title Related Effects."
 
 
+def test_furniture_inside_an_article_goes():
+    names = ["comments-area", "comment-list", "related-posts", "ad-slot", "newsletter-signup", "cookie-notice", "share-buttons"]
+    asides = "".join(f'<div class="{n}"><p>Not this</p></div>' for n in names) + '<section id="comments"><p>Nor this</p></section>'
+    kept = '<section id="social-effects"><h2 id="related-work">Related</h2><p class="notice-period">Text.</p></section>'
+    assert html_extraction.main_text(f"<article><h1>Title</h1>{asides}{kept}</article>", []) == "Title Related Text."
+
+
+def test_broken_pages_take_linear_time():
+    start = time.monotonic()
+    page = "<article><p>Some text" + "<font>" * 50_000 + "<b>x</i></font><p>y" * 5_000 + "</article>"
+    assert html_extraction.main_text(page, []).startswith("Some text")
+    assert deobfuscation._DISGUISED.findall("(" * 50_000 + " ") == []
+    assert time.monotonic() - start < 5
+
+
+def test_pages_without_a_host_do_not_vote_together(spark):
+    one, other = "<div class='a'>{0}</div><div class='b'>{1}</div>", "word " * 60
+    rows = [(i, None, one.format(other, "short text here")) for i in range(5)] + [(9, None, one.format("menu line", other))]
+    found = html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found}[9] == other.strip()
+
+
 def test_disguised_words_are_restored(spark):
     df = spark.createDataFrame([("the stupid idiot met a loser " * 50,), (None,)], "text string")
     restorer = Restorer(letter_counts(df))
