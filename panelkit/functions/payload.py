@@ -6,7 +6,7 @@ in a cell is kept as its JSON text.
 
 The body is parsed once with ``from_json`` (fast, typed); a possessive, anchored pattern checks
 that the header holds only JSON strings (``from_json`` would silently turn a number into text).
-The slower variant parser runs only inside the branch that names why an undecodable body failed.
+Only bodies with cells that are numbers, and those that cannot be decoded, are parsed again.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 _STR = r'"(?:[^"\\]|\\.)*+"'
 # The body starts with an array whose first element is an array of strings only (possibly empty).
 HEADER_OF_STRINGS = rf"^\s*+\[\s*+\[\s*+(?:{_STR}\s*+(?:,\s*+{_STR}\s*+)*+)?\]"
+_NUMBER = r"-?[0-9][0-9.eE+-]*+"
+_HAS_NUMBER = rf"[\[,]\s*+{_NUMBER}\s*+[\],]"
+# Everything up to the next number outside strings, then that number.
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]|{_STR})*+)({_NUMBER})'
 
 
 def parse_payload(body: Column) -> Column:
@@ -32,6 +36,19 @@ def parse_payload(body: Column) -> Column:
     return F.when(whole["complete"] == 1, whole["body"])
 
 
+def parse_cells(body: Column) -> Column:
+    """``parse_payload`` with numbers as they are written: the parser alone would give 1.50 as 1.5."""
+    doc = parse_payload(body)
+    quoted = parse_payload(F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'))
+
+    def written(cell: Column, text: Column) -> Column:
+        # Numbers inside an object or array were quoted too; those cells stay as parsed.
+        return F.when(text.rlike(f"^{_NUMBER}$"), text).otherwise(cell)
+
+    exact = F.zip_with(doc, quoted, lambda row, texts: F.zip_with(row, texts, written))
+    return F.when(body.rlike(_HAS_NUMBER), exact).otherwise(doc)
+
+
 def _enclosed(body: Column) -> Column:
     return F.concat(F.lit('{"body":'), body, F.lit(',"complete":1}'))
 
@@ -43,13 +60,11 @@ def failure_reason(status: Column, body: Column, doc: Column) -> Column:
     header_only (an array of at most one element) and bad_element (an element that is not an
     array, or a header cell that is not a string).
     """
-    variant = F.when(F.try_parse_json(_enclosed(body)).isNotNull(), F.try_parse_json(body))
-    shape = F.schema_of_variant(variant)
-    n_elements = F.array_size(F.try_variant_get(variant, "$", "array<variant>"))
+    complete = F.from_json(_enclosed(body), "body string, complete int", _JSON_OPTIONS)["complete"]
     undecodable = (
-        F.when(variant.isNull(), F.lit("not_json"))
-        .when(~shape.startswith("ARRAY"), F.lit("not_array"))
-        .when(n_elements <= 1, F.lit("header_only"))
+        F.when(complete.isNull(), F.lit("not_json"))
+        .when(~body.rlike(r"^\s*+\["), F.lit("not_array"))
+        .when(F.size(F.from_json(body, "array<string>", _JSON_OPTIONS)) <= 1, F.lit("header_only"))
         .otherwise(F.lit("bad_element"))
     )
     header = doc[0]

@@ -372,7 +372,7 @@ def label_variables(spark: SparkSession, folder: str) -> DataFrame:
 def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many measure codes seen in replies have a description, per group."""
     s = _panel_survey(spark, folder)
-    headers = s.schema.join(s.accepted.select("prefix", "group_code").distinct(), "prefix")
+    headers = s.accepted.select("prefix", "group_code").distinct().join(s.schema, "prefix", "left")
     return analysis.dictionary_coverage(headers, s.labels())
 
 

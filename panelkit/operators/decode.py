@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit import KEYS
-from panelkit.functions.payload import parse_payload
+from panelkit.functions.payload import parse_cells
 
 def _key_array() -> Column:
     return F.array(*[F.lit(k) for k in KEYS])
@@ -57,7 +57,7 @@ def _key_pos(header: Column, key: str) -> Column:
 
 def decoded_replies(bodies: DataFrame) -> DataFrame:
     """One row per accepted reply: metadata, header ``entries``, key positions and data rows."""
-    doc = parse_payload(F.col("body"))
+    doc = parse_cells(F.col("body"))
     out = (
         bodies.withColumn("_doc", doc)
         .withColumn("header", F.col("_doc")[0])

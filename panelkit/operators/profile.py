@@ -15,6 +15,7 @@ from panelkit.operators.decode import cells as explode_cells
 from panelkit.operators.decode import is_key
 
 SNAPSHOT = ["prefix", "year"]
+FEW_VALUES = 10
 
 
 def cell_counts(cells: DataFrame) -> DataFrame:
@@ -53,11 +54,17 @@ def column_profile(cells: DataFrame) -> DataFrame:
 
 
 def approx_distinct(cells: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact non-null count and a HyperLogLog++ estimate of distinct non-null values per column."""
-    return cells.groupBy(*SNAPSHOT, "variable").agg(
-        F.count("raw").alias("exact_non_null"),
-        F.approx_count_distinct("raw", rsd).alias("approx_distinct"),
+    """Exact non-null count and an estimate of distinct non-null values per column.
+
+    The estimate is HyperLogLog++, whose registers can collide; up to ``FEW_VALUES`` it is the exact number, from
+    a sketch of frequent values that holds every value while there are few.
+    """
+    seen = F.expr(f"size(approx_top_k(raw, {2 * FEW_VALUES}, {8 * FEW_VALUES}) FILTER (WHERE raw IS NOT NULL))")
+    counts = cells.groupBy(*SNAPSHOT, "variable").agg(
+        F.count("raw").alias("exact_non_null"), F.approx_count_distinct("raw", rsd).alias("_estimate"), seen.alias("_seen")
     )
+    few = F.when(F.col("_estimate").between(1, FEW_VALUES + 2), F.col("_seen").cast("bigint"))
+    return counts.select(*SNAPSHOT, "variable", "exact_non_null", F.coalesce(few, "_estimate").alias("approx_distinct"))
 
 
 def lead_replies(accepted: DataFrame) -> DataFrame:
@@ -146,7 +153,8 @@ def duplicate_areas(rows: DataFrame) -> DataFrame:
 
 
 def schema_drift(schema: DataFrame) -> DataFrame:
-    """Year-to-year column changes per prefix: added, removed, and whether common columns moved."""
+    """Year-to-year column changes per prefix: added, removed, and whether columns moved that both years' lead
+    replies name."""
     snaps = schema.groupBy(*SNAPSHOT).agg(
         F.array_sort(F.collect_list("variable")).alias("vars"),
         F.transform(
@@ -161,7 +169,7 @@ def schema_drift(schema: DataFrame) -> DataFrame:
         .withColumn("prev_order", F.lag("order").over(w))
         .where(F.col("prev_year").isNotNull())
     )
-    snaps = snaps.withColumn("_common", F.array_intersect("vars", "prev_vars"))
+    snaps = snaps.withColumn("_common", F.array_intersect("order", "prev_order"))
     now_seq = F.filter("order", lambda v: F.array_contains(F.col("_common"), v))
     then_seq = F.filter("prev_order", lambda v: F.array_contains(F.col("_common"), v))
     return snaps.select(
