@@ -287,6 +287,11 @@ def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
     return series.year_over_year(series.yearly_series(plan.packed_by_area(), plan.names()))
 
 
+def complete_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every number ever reported, as yearly series with gaps filled and marked; also what panels leave out."""
+    return series.complete_series(Survey(spark, folder).rows)
+
+
 def multi_year_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Straight-line trend of every area's series of each measure."""
     plan = _plan(_panel_survey(spark, folder))
@@ -508,7 +513,7 @@ def backfill_and_publish(spark: SparkSession, folder: str, root: str | None = No
 def transform_and_publish(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Transformer run: build every prefix's panel, publish it, and report its years and shape."""
     _, _, plan = _published(spark, folder, root)
-    return publish_plan.transform_report(plan)
+    return publish_plan.logged(publish_plan.transform_report(plan))
 
 
 def yearly_refresh(spark: SparkSession, folder: str, cutoff: str = "2025-12-15 00:00:00",

@@ -66,6 +66,17 @@ SQL = {
         SELECT prefix, GEO_ID, variable, year, prev_year, value, change, change / (year - prev_year) AS rate FROM s WHERE prev_year IS NOT NULL""",
     "multi_year_trend": f"""WITH {CLEAR} SELECT prefix, GEO_ID, variable, count(*) n_years, min(year) first_year, max(year) last_year, avg(value) mean_value,
         regr_slope(value, year) slope FROM clear WHERE value IS NOT NULL GROUP BY ALL HAVING count(*) >= 2""",
+    "complete_series": f"""WITH g AS (SELECT prefix, year, raw AS GEO_ID, any_value(response_id) AS response_id, any_value(row_no) AS row_no FROM cells
+          WHERE variable = 'GEO_ID' AND raw IS NOT NULL GROUP BY prefix, year, raw HAVING count(*) = 1),
+        p AS (SELECT prefix, GEO_ID, variable, year, number FROM cells JOIN g USING (prefix, year, response_id, row_no) WHERE variable NOT IN {KEYS} AND isfinite(number)),
+        b AS (SELECT prefix, GEO_ID, variable, min(year) AS low, max(year) AS high FROM p GROUP BY ALL),
+        y AS (SELECT prefix, GEO_ID, variable, unnest(range(low, high + 1)) AS year FROM b),
+        s AS (SELECT *, CASE WHEN number IS NOT NULL THEN year END AS known FROM y LEFT JOIN p USING (prefix, GEO_ID, variable, year)),
+        n AS (SELECT *, last_value(number IGNORE NULLS) OVER past AS v0, last_value(known IGNORE NULLS) OVER past AS y0,
+            first_value(number IGNORE NULLS) OVER future AS v1, first_value(known IGNORE NULLS) OVER future AS y1 FROM s
+          WINDOW past AS (PARTITION BY prefix, GEO_ID, variable ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+            future AS (PARTITION BY prefix, GEO_ID, variable ORDER BY year ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+        SELECT prefix, GEO_ID, variable, year, coalesce(number, v0 + (v1 - v0) * (year - y0) / (y1 - y0)) AS value, number IS NULL AS filled FROM n""",
     "significant_changes": f"""WITH {CLEAR}, e AS (SELECT a.prefix, a.GEO_ID, a.variable, a.year, a.value, b.value AS margin FROM clear a JOIN clear b
           ON a.prefix = b.prefix AND a.GEO_ID = b.GEO_ID AND a.year = b.year AND a.variable LIKE '%E' AND b.variable = a.variable[:-2] || 'M'
           WHERE isfinite(a.value) AND isfinite(b.value))
