@@ -45,3 +45,15 @@ def test_rows_with_moved_nulls_differ(spark):
     assert writers.same_rows(a, a.repartition(3)).first().equal
     assert not writers.same_rows(a, b).first().equal
     assert not writers.same_rows(a, a.unionAll(a)).first().equal
+
+
+def test_values_are_counted_per_year_in_stretches_of_rows():
+    # Made-up batches: years come back after others, and one column holds nothing.
+    def batch(a, b, years):
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.float64()), pa.array(b, pa.string()), pa.array(years, pa.int32())], ["a", "b", "year"])
+
+    batches = [batch([1.0, None, 2.0, 3.0], [None] * 4, [2020, 2020, 2021, 2020]), batch([None, 4.0], ["", None], [2021, 2021]), batch([], [], [])]
+    (found,) = cell_arrays.count_filled(batches)
+    assert sorted(found.to_pylist(), key=lambda r: r["year"]) == [
+        {"year": 2020, "n_rows": 3, "filled": [2, 0]}, {"year": 2021, "n_rows": 3, "filled": [2, 1]}]
+    assert list(cell_arrays.count_filled([])) == []
