@@ -31,7 +31,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Numbered ``docs`` except those whose row_id is in ``unwanted``. The numbers are stored first, so that
+    """``docs`` except those whose row_id is in ``unwanted``. The unwanted ids are stored first, so that
     Spark knows their size when it chooses the join."""
     return docs.join(materialize(unwanted.select("row_id").distinct()), "row_id", "left_anti").select(*COLUMNS)
 
@@ -48,7 +48,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    docs = _numbered(docs)
+    # The text alone decides, so its digest serves as the id and no numbered copy of the documents is stored.
+    docs = docs.select(*COLUMNS).withColumn("row_id", F.sha2("text", 256))
     return _without(docs, decontamination.find_contained_items(docs, items, doc_key="row_id"))
 
 

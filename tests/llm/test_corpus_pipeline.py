@@ -16,3 +16,12 @@ def test_missing_and_repeated_ids_do_not_blur_decisions(spark, tmp_path):
     assert sorted(((r.doc_id, r.text) for r in found.collect()), key=repr) == sorted(once, key=repr)
     found = corpus_pipeline.unleaked(spark, docs, str(tmp_path))
     assert sorted(((r.doc_id, r.text) for r in found.collect()), key=repr) == sorted(rows[:6], key=repr)
+
+
+def test_leaked_documents_are_found_without_storing_texts(spark, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(corpus_pipeline, "materialize", lambda df: stored.append(df.columns) or df)
+    docs = spark.createDataFrame([(1, "a b c", "en", "s", 5)], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    corpus_pipeline.unleaked(spark, docs, str(tmp_path))
+    assert stored == [["row_id"]]
