@@ -78,3 +78,24 @@ def test_as_of_equals_a_survey_of_what_had_landed(spark):
         landed = [other for other in replies if other[7] < r[7]]
         want = Survey(spark, "", replies_df(spark, landed)).panel_plan().long().collect()
         assert everything.as_of(str(r[7])).panel_plan().long().collect() == want
+
+
+def test_years_of_the_same_replies_are_not_read_again(spark, tmp_path, monkeypatch):
+    release(spark, tmp_path, 1, FIRST)
+    read = []
+    digests = releases.content_digests
+    monkeypatch.setattr(releases, "content_digests", lambda plan, years: read.extend(years) or digests(plan, years))
+    release(spark, tmp_path, 2, [*FIRST, reply(4, 2011, rows("4"), minutes=9)])
+    assert read == [(P, 2011)]
+    assert report(spark, tmp_path)[2, P, 2012] == (1, 5.0, 1)
+
+
+@pytest.mark.parametrize(("by", "place"), [("landed_at", 7), ("requested_at", 6)])
+def test_a_view_built_on_an_earlier_one_equals_a_new_survey(spark, by, place):
+    # The reply requested last lands first, and the middle one turns the measure into text.
+    replies = [*FIRST, reply(5, 2011, rows("7"), minutes=90), reply(4, 2011, rows("x"), minutes=60, landed_minutes=70)]
+    everything = Survey(spark, "", replies_df(spark, replies), materialized=True)
+    time = "2024-03-01 10:15:00"
+    view = everything.as_of(time, everything.as_of("2024-03-01 09:30:00", by=by), by)
+    want = Survey(spark, "", replies_df(spark, [r for r in replies if str(r[place]) < time]), materialized=True)
+    assert sorted(view.types.collect()) == sorted(want.types.select(*view.types.columns).collect())
